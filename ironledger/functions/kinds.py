@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 DEC = "decimal(12,4)"
 
-# White space as Python's str.strip() sees it: Unicode white space plus the
-# ASCII file, group, record and unit separators.
-_WS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
-_TRIM_RE = rf"(?U)^{_WS}+|{_WS}+$"
+# White space as Python's str.strip() sees it: ASCII white space, the file,
+# group, record and unit separators, next-line, and the Unicode space and
+# line/paragraph separators.
+WHITESPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Bounds of representable timestamps: 0001-01-01 and 9999-12-31 23:59:59 UTC.
 _MIN_EPOCH = -62135596800
@@ -31,7 +35,7 @@ def col_or_null(name: str, present: set[str] | None) -> Column:
 
 def trim_ws(c: Column) -> Column:
     """Trim white space (tabs and Unicode spaces included) at both ends."""
-    return F.regexp_replace(c, _TRIM_RE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_null(c: Column) -> Column:

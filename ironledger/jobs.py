@@ -180,3 +180,144 @@ def training_streaks(spark, data_dir) -> DataFrame:
 
 def personal_record_timeline(spark, data_dir) -> DataFrame:
     return views.personal_record_timeline(model(spark, data_dir).daily_exercise)
+
+
+# quality --------------------------------------------------------------------
+
+from ironledger.plans import dashboard, quality  # noqa: E402
+
+
+def table_counts(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    return quality.table_counts(m.athletes, {n: m.table(n) for n in quality.COUNTED_TABLES})
+
+
+def date_span(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    return quality.date_span(m.athletes, m.exercise_logs)
+
+
+def set_source_stats(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    return quality.set_source_stats(m.athletes, m.clean_sets, m.sets, m.orphans)
+
+
+def renamed_exercises(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    return quality.renamed_exercises(m.athletes, m.landed.rows("exercise_log_rows"))
+
+
+def epley_crosscheck(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    return quality.epley_crosscheck(m.athletes, m.sets, m.exercise_logs)
+
+
+def quality_gates(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    tables = {n: m.table(n) for n in quality.COUNTED_TABLES}
+    return quality.quality_gates(quality.wide_counts(m.athletes, tables),
+                                 quality.epley_crosscheck(m.athletes, m.sets, m.exercise_logs))
+
+
+def constraint_violations(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    tables = {n: m.table(n) for n in ("sets", "exercises", "exercise_logs")}
+    return quality.constraint_violations(quality.typed_key_rows(m.landed), tables, m.orphans)
+
+
+def validation_report(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    tables = {n: m.table(n) for n in quality.COUNTED_TABLES}
+    return quality.validation_report(m.athletes, tables, m.clean_sets, m.orphans,
+                                     m.landed.rows("exercise_log_rows"))
+
+
+# dashboard ------------------------------------------------------------------
+
+# Default lifts followed by the lift-progression panels: one pull, one leg
+# curl, one row and one press, among the most logged system exercises.
+PROGRESSION_LIFTS = ["Biceps Curl (Barbell) - Wide Grip", "Leg Curl (Trap Bar) (Tempo)",
+                     "Seated Row (Band) (Tempo)", "Leg Press (Dumbbell) (Tempo)"]
+
+
+def drill_down(spark, data_dir, area=None, muscle="chest", exercise=None) -> DataFrame:
+    return dashboard.drill_down(model(spark, data_dir).rel_strength_week, area, muscle, exercise)
+
+
+def filter_set_type(spark, data_dir, mode: str = "working") -> DataFrame:
+    return dashboard.filter_set_type(model(spark, data_dir).wide_sets, mode)
+
+
+def score_series(spark, data_dir, basis: str = "heaviest") -> DataFrame:
+    return dashboard.score_series(model(spark, data_dir).rel_strength_week, basis)
+
+
+def time_range(spark, data_dir, start=None, end=None) -> DataFrame:
+    return dashboard.time_range(views.weekly_volume(model(spark, data_dir).wide_sets), "week", start, end)
+
+
+def dashboard_score_panel(spark, data_dir, area="Legs", muscle=None, exercise=None, start=None, end=None,
+                          basis="heaviest") -> DataFrame:
+    return dashboard.dashboard_score_panel(model(spark, data_dir).rel_strength_week, area, muscle, exercise,
+                                           start, end, basis)
+
+
+def note_annotations(spark, data_dir) -> DataFrame:
+    return dashboard.note_annotations(model(spark, data_dir).notes)
+
+
+def lift_progression(spark, data_dir, names=None) -> DataFrame:
+    return dashboard.lift_progression(model(spark, data_dir).daily_exercise,
+                                      PROGRESSION_LIFTS if names is None else names)
+
+
+def lift_progression_panel(spark, data_dir, names=None, start=None, end=None) -> DataFrame:
+    m = model(spark, data_dir)
+    return dashboard.lift_progression_panel(m.daily_exercise, m.strength_score,
+                                            PROGRESSION_LIFTS if names is None else names, start, end)
+
+
+def filter_options(spark, data_dir) -> DataFrame:
+    return dashboard.filter_options(model(spark, data_dir).exercises)
+
+
+# exports and loads ----------------------------------------------------------
+
+from ironledger.plans import pipeline  # noqa: E402
+from ironledger.plans.warehouse import Warehouse  # noqa: E402
+from ironledger.session import scratch_path  # noqa: E402
+from ironledger.sources import exports  # noqa: E402
+from ironledger.sources.landed import read_lookups, read_table  # noqa: E402
+
+
+def export_files(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "export_files")
+
+
+def export_sections(spark, data_dir) -> DataFrame:
+    configure(spark)
+    return exports.export_sections(export_files(spark, data_dir))
+
+
+def section_records(spark, data_dir) -> DataFrame:
+    configure(spark)
+    return exports.section_records(exports.export_sections(export_files(spark, data_dir)))
+
+
+def landed_history_build(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    m = model(spark, data_dir)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "landed-history"))
+    return pipeline.landed_history_build(spark, m.landed, m.lookups, wh)[1]
+
+
+def full_refresh_load(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    configure(spark)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "full-refresh"))
+    return pipeline.full_refresh_load(spark, export_files(spark, data_dir), read_lookups(spark, data_dir), wh)
+
+
+def incremental_upsert_load(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    m = model(spark, data_dir)
+    target = pipeline.model_tables(m)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "incremental"))
+    return pipeline.incremental_upsert_load(spark, target, export_files(spark, data_dir), m.lookups, wh)

@@ -21,16 +21,29 @@ DEFAULT_LABEL = ("Other", "other", False)
 MAX_RULES = 5000
 
 
+_RULE_CACHE: dict = {}
+
+
+def _rule_rows(rules: DataFrame) -> list:
+    """The rule rows in rule order, read once per rules DataFrame."""
+    key = id(rules)
+    cached = _RULE_CACHE.get(key)
+    if cached is not None and cached[0] is rules:
+        return cached[1]
+    rows = rules.orderBy("rule_no").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"label_rules has more than {MAX_RULES} rows")
+    _RULE_CACHE[key] = (rules, rows)
+    return rows
+
+
 def rule_label(name: Column, rules: DataFrame) -> Column:
     """The label struct of the lowest-numbered rule matching ``name``.
 
     ``exact`` rules compare the name as is; ``pattern`` rules search their
     regular expression in the lower-cased name. A blank name matches nothing.
     """
-    n_rules = rules.count()
-    if n_rules > MAX_RULES:
-        raise ValueError(f"label_rules has {n_rules} rows; at most {MAX_RULES} are supported")
-    ordered = rules.orderBy("rule_no").collect()
+    ordered = _rule_rows(rules)
     lowered = F.lower(name)
     label = F.struct(
         F.lit(DEFAULT_LABEL[0]).alias("muscle_group"),

@@ -1,0 +1,18 @@
+"""Independent SQL statements of some queries' results, for DuckDB.
+
+Each ``.sql`` file in this folder computes one query's result from the landed
+tables (registered as views under their table names) by a different method
+than the Spark jobs. Tests compare the two.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return out
