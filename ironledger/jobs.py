@@ -18,10 +18,19 @@ from ironledger.session import configure
 
 
 def model(spark: SparkSession, data_dir: str) -> Model:
+    """Builders over the raw landed strings of the folder."""
     configure(spark)
     return Model.from_dir(spark, data_dir)
 
 
+def stored(spark: SparkSession, data_dir: str) -> Model:
+    """Views over the folder's typed tables, built once and stored."""
+    from ironledger.plans.store import StoredModel
+
+    configure(spark)
+    return StoredModel(spark, data_dir)
+
+
 # typed tables ---------------------------------------------------------------
 
 def settings_table(spark, data_dir) -> DataFrame:
@@ -87,99 +96,99 @@ def exercises_table(spark, data_dir) -> DataFrame:
 # views ----------------------------------------------------------------------
 
 def muscle_areas(spark, data_dir) -> DataFrame:
-    return views.muscle_area(model(spark, data_dir).exercises)
+    return views.muscle_area(stored(spark, data_dir).exercises)
 
 
 def wide_set_facts(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).wide_sets
+    return stored(spark, data_dir).wide_sets
 
 
 def daily_exercise(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).daily_exercise
+    return stored(spark, data_dir).daily_exercise
 
 
 def session_stats(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return views.session_stats(m.sessions, m.wide_sets)
 
 
 def weekly_volume(spark, data_dir) -> DataFrame:
-    return views.weekly_volume(model(spark, data_dir).wide_sets)
+    return views.weekly_volume(stored(spark, data_dir).wide_sets)
 
 
 def muscle_volume_week(spark, data_dir) -> DataFrame:
-    return views.muscle_volume_week(model(spark, data_dir).wide_sets)
+    return views.muscle_volume_week(stored(spark, data_dir).wide_sets)
 
 
 def movement_volume_week(spark, data_dir) -> DataFrame:
-    return views.movement_volume_week(model(spark, data_dir).wide_sets)
+    return views.movement_volume_week(stored(spark, data_dir).wide_sets)
 
 
 def exercise_totals(spark, data_dir) -> DataFrame:
-    return views.exercise_totals(model(spark, data_dir).daily_full)
+    return views.exercise_totals(stored(spark, data_dir).daily_full)
 
 
 def consistency_week(spark, data_dir) -> DataFrame:
-    return views.consistency_week(model(spark, data_dir).sessions)
+    return views.consistency_week(stored(spark, data_dir).sessions)
 
 
 def consistency_month(spark, data_dir) -> DataFrame:
-    return views.consistency_month(model(spark, data_dir).sessions)
+    return views.consistency_month(stored(spark, data_dir).sessions)
 
 
 def bodyweight_series(spark, data_dir) -> DataFrame:
-    return views.bodyweight_series(model(spark, data_dir).bodyweight)
+    return views.bodyweight_series(stored(spark, data_dir).bodyweight)
 
 
 def date_bodyweight(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).date_bodyweight
+    return stored(spark, data_dir).date_bodyweight
 
 
 def strength_score(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).strength_score
+    return stored(spark, data_dir).strength_score
 
 
 def personal_records(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return views.personal_records(m.wide_sets, m.records)
 
 
 def overview(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return views.overview(m.athletes, m.sessions, m.wide_sets, m.bodyweight, m.exercise_logs)
 
 
 def sets_relative(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).sets_relative
+    return stored(spark, data_dir).sets_relative
 
 
 def rel_strength_week(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).rel_strength_week
+    return stored(spark, data_dir).rel_strength_week
 
 
 def muscle_rel_strength_week(spark, data_dir) -> DataFrame:
-    return views.muscle_rel_strength_week(model(spark, data_dir).sets_relative)
+    return views.muscle_rel_strength_week(stored(spark, data_dir).sets_relative)
 
 
 def strength_curve(spark, data_dir) -> DataFrame:
-    return views.strength_curve(model(spark, data_dir).wide_sets)
+    return views.strength_curve(stored(spark, data_dir).wide_sets)
 
 
 def one_rep_max(spark, data_dir) -> DataFrame:
-    return views.one_rep_max(model(spark, data_dir).wide_sets)
+    return views.one_rep_max(stored(spark, data_dir).wide_sets)
 
 
 def current_streak(spark, data_dir, as_of: dt.date | None = None) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return views.current_streak(m.athletes, m.sessions, as_of)
 
 
 def training_streaks(spark, data_dir) -> DataFrame:
-    return views.training_streaks(model(spark, data_dir).sessions)
+    return views.training_streaks(stored(spark, data_dir).sessions)
 
 
 def personal_record_timeline(spark, data_dir) -> DataFrame:
-    return views.personal_record_timeline(model(spark, data_dir).daily_exercise)
+    return views.personal_record_timeline(stored(spark, data_dir).daily_exercise)
 
 
 # quality --------------------------------------------------------------------
@@ -188,17 +197,17 @@ from ironledger.plans import dashboard, quality  # noqa: E402
 
 
 def table_counts(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return quality.table_counts(m.athletes, {n: m.table(n) for n in quality.COUNTED_TABLES})
 
 
 def date_span(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return quality.date_span(m.athletes, m.exercise_logs)
 
 
 def set_source_stats(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return quality.set_source_stats(m.athletes, m.clean_sets, m.sets, m.orphans)
 
 
@@ -208,12 +217,12 @@ def renamed_exercises(spark, data_dir) -> DataFrame:
 
 
 def epley_crosscheck(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return quality.epley_crosscheck(m.athletes, m.sets, m.exercise_logs)
 
 
 def quality_gates(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     tables = {n: m.table(n) for n in quality.COUNTED_TABLES}
     return quality.quality_gates(quality.wide_counts(m.athletes, tables),
                                  quality.epley_crosscheck(m.athletes, m.sets, m.exercise_logs))
@@ -226,7 +235,7 @@ def constraint_violations(spark, data_dir) -> DataFrame:
 
 
 def validation_report(spark, data_dir) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     tables = {n: m.table(n) for n in quality.COUNTED_TABLES}
     return quality.validation_report(m.athletes, tables, m.clean_sets, m.orphans,
                                      m.landed.rows("exercise_log_rows"))
@@ -241,44 +250,44 @@ PROGRESSION_LIFTS = ["Biceps Curl (Barbell) - Wide Grip", "Leg Curl (Trap Bar) (
 
 
 def drill_down(spark, data_dir, area=None, muscle="chest", exercise=None) -> DataFrame:
-    return dashboard.drill_down(model(spark, data_dir).rel_strength_week, area, muscle, exercise)
+    return dashboard.drill_down(stored(spark, data_dir).rel_strength_week, area, muscle, exercise)
 
 
 def filter_set_type(spark, data_dir, mode: str = "working") -> DataFrame:
-    return dashboard.filter_set_type(model(spark, data_dir).wide_sets, mode)
+    return dashboard.filter_set_type(stored(spark, data_dir).wide_sets, mode)
 
 
 def score_series(spark, data_dir, basis: str = "heaviest") -> DataFrame:
-    return dashboard.score_series(model(spark, data_dir).rel_strength_week, basis)
+    return dashboard.score_series(stored(spark, data_dir).rel_strength_week, basis)
 
 
 def time_range(spark, data_dir, start=None, end=None) -> DataFrame:
-    return dashboard.time_range(views.weekly_volume(model(spark, data_dir).wide_sets), "week", start, end)
+    return dashboard.time_range(views.weekly_volume(stored(spark, data_dir).wide_sets), "week", start, end)
 
 
 def dashboard_score_panel(spark, data_dir, area="Legs", muscle=None, exercise=None, start=None, end=None,
                           basis="heaviest") -> DataFrame:
-    return dashboard.dashboard_score_panel(model(spark, data_dir).rel_strength_week, area, muscle, exercise,
+    return dashboard.dashboard_score_panel(stored(spark, data_dir).rel_strength_week, area, muscle, exercise,
                                            start, end, basis)
 
 
 def note_annotations(spark, data_dir) -> DataFrame:
-    return dashboard.note_annotations(model(spark, data_dir).notes)
+    return dashboard.note_annotations(stored(spark, data_dir).notes)
 
 
 def lift_progression(spark, data_dir, names=None) -> DataFrame:
-    return dashboard.lift_progression(model(spark, data_dir).daily_exercise,
+    return dashboard.lift_progression(stored(spark, data_dir).daily_exercise,
                                       PROGRESSION_LIFTS if names is None else names)
 
 
 def lift_progression_panel(spark, data_dir, names=None, start=None, end=None) -> DataFrame:
-    m = model(spark, data_dir)
+    m = stored(spark, data_dir)
     return dashboard.lift_progression_panel(m.daily_exercise, m.strength_score,
                                             PROGRESSION_LIFTS if names is None else names, start, end)
 
 
 def filter_options(spark, data_dir) -> DataFrame:
-    return dashboard.filter_options(model(spark, data_dir).exercises)
+    return dashboard.filter_options(stored(spark, data_dir).exercises)
 
 
 # exports and loads ----------------------------------------------------------

@@ -82,19 +82,41 @@ class Warehouse:
             for r in rows
         }
 
+    def begin(self) -> "Version":
+        """Start a new version; nothing is visible until it is committed."""
+        version = (self.latest_version() or 0) + 1
+        return Version(self, version, f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}")
+
     def publish(self, tables: dict[str, DataFrame], tag: str = "") -> int:
         """Write every table into a new version folder, then commit it."""
-        version = (self.latest_version() or 0) + 1
-        folder = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        commits = []
+        v = self.begin()
         for name, df in tables.items():
-            path = f"{folder}/{name}"
-            keys = [k for k in CLUSTER_KEYS.get(name, ["athlete_id"]) if k in df.columns]
-            out = df.repartitionByRange(*keys) if keys else df
-            out.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path) if keys else \
-                out.write.mode("errorifexists").parquet(path)
-            commits.append((version, name, path, df.schema.json(), tag,
-                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-        self.spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits_path)
-        return version
+            v.write(name, df)
+        return v.commit(tag)
+
+
+class Version:
+    """One version being written: tables first, the commit rows last."""
+
+    def __init__(self, warehouse: Warehouse, version: int, folder: str):
+        self.warehouse = warehouse
+        self.version = version
+        self.folder = folder
+        self.written: list[tuple] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table, clustered by athlete and key, and return it read back."""
+        path = f"{self.folder}/{name}"
+        keys = [k for k in CLUSTER_KEYS.get(name, ["athlete_id"]) if k in df.columns]
+        out = df.sortWithinPartitions(*keys) if keys else df
+        out.write.mode("errorifexists").parquet(path)
+        self.written.append((self.version, name, path, df.schema.json()))
+        return self.warehouse.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self, tag: str = "") -> int:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(*w, tag, now) for w in self.written]
+        spark = self.warehouse.spark
+        spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.warehouse.commits_path)
+        return self.version
