@@ -330,3 +330,39 @@ def incremental_upsert_load(spark, data_dir, warehouse_root: str | None = None)
     target = pipeline.model_tables(m)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "incremental"))
     return pipeline.incremental_upsert_load(spark, target, export_files(spark, data_dir), m.lookups, wh)
+
+
+# insights -------------------------------------------------------------------
+
+from ironledger.plans import insights  # noqa: E402
+from ironledger.session import shared_dir  # noqa: E402
+
+
+def exercise_popularity(spark, data_dir) -> DataFrame:
+    m = stored(spark, data_dir)
+    return insights.exercise_popularity(m.exercises, m.exercise_logs, m.sets, m.lookups.seed)
+
+
+def strength_leaderboard(spark, data_dir, k: int = 10) -> DataFrame:
+    m = stored(spark, data_dir)
+    return insights.strength_leaderboard(m.strength_score, m.exercises, k)
+
+
+def cohort_strength_percentiles(spark, data_dir) -> DataFrame:
+    m = stored(spark, data_dir)
+    return insights.cohort_strength_percentiles(m.strength_score, m.exercises, m.settings, m.athletes)
+
+
+def approx_weekly_active_athletes(spark, data_dir) -> DataFrame:
+    return insights.approx_weekly_active_athletes(stored(spark, data_dir).sessions)
+
+
+def exercise_rename_components(spark, data_dir) -> DataFrame:
+    m = model(spark, data_dir)
+    shared_dir(spark)
+    return insights.exercise_rename_components(m.landed.rows("exercise_log_rows"))
+
+
+def learned_muscle_labels(spark, data_dir) -> DataFrame:
+    m = stored(spark, data_dir)
+    return insights.learned_muscle_labels(m.exercises, m.classified, m.lookups.seed, m.lookups.overrides)

@@ -57,7 +57,12 @@ def shared_dir(spark: SparkSession) -> str:
     and registered so later calls reuse it.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = sc.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    path = sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="ironledger-")
         sc.setCheckpointDir(path)
@@ -67,3 +72,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write a DataFrame to a new table in the shared folder and read it back.
+
+    Cuts lineage in iterative jobs; the written copy survives lost executors.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
