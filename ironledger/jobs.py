@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ironledger.operators import builders, sets
 from ironledger.plans import views
-from ironledger.plans.model import Model
+from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.session import configure
 
 
@@ -366,3 +366,70 @@ def exercise_rename_components(spark, data_dir) -> DataFrame:
 def learned_muscle_labels(spark, data_dir) -> DataFrame:
     m = stored(spark, data_dir)
     return insights.learned_muscle_labels(m.exercises, m.classified, m.lookups.seed, m.lookups.overrides)
+
+
+# streams --------------------------------------------------------------------
+
+from ironledger.sources.landed import landed_snapshot  # noqa: E402
+from ironledger.streaming import loads  # noqa: E402
+
+
+def _table_glob(data_dir: str, name: str) -> str:
+    # A file-stream source lists a folder or glob; a glob matching the one
+    # table file lets a single-file table stream as it is.
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_weekly_volume(spark, data_dir, state_root: str | None = None) -> DataFrame:
+    configure(spark)
+    root = state_root or scratch_path(spark, "stream-weekly-volume")
+    return loads.stream_weekly_volume(spark, _table_glob(data_dir, "set_log_rows"), landed_snapshot(spark, data_dir),
+                                      read_lookups(spark, data_dir), root)
+
+
+def export_stream_load(spark, data_dir, state_root: str | None = None) -> DataFrame:
+    configure(spark)
+    root = state_root or scratch_path(spark, "export-stream")
+    files = export_files(spark, data_dir)
+    tables = loads.export_stream_load(spark, _table_glob(data_dir, "export_files"), files.schema,
+                                      read_lookups(spark, data_dir), root)
+    athletes = tables["merged_files"].select("athlete_id").distinct()
+    return quality.table_counts(athletes, tables, TYPED_TABLES)
+
+
+# typing and merges ------------------------------------------------------------
+
+from ironledger.functions.cleanse import cleanse_report  # noqa: E402
+from ironledger.operators import merge as merge_ops  # noqa: E402
+from ironledger.sources.landed import SECTION_TABLES  # noqa: E402
+
+
+def cleanse_values(spark, data_dir) -> DataFrame:
+    """Kept and rejected cells per landed table and column, over every landed row."""
+    configure(spark)
+    return cleanse_report({name: read_table(spark, data_dir, name) for name in SECTION_TABLES})
+
+
+def _newest_file_model(spark, data_dir) -> Model:
+    files = pipeline.newest_files(export_files(spark, data_dir))
+    return Model(pipeline.landed_from_files(files, pipeline.FILE_SCOPE), read_lookups(spark, data_dir))
+
+
+def upsert_by_key(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    """Sessions of the landed history merged with those of each athlete's newest export file."""
+    target = model(spark, data_dir).sessions
+    batch = _newest_file_model(spark, data_dir).sessions
+    merged = merge_ops.upsert_by_key(merge_ops.tag_stored(target), merge_ops.tag_incoming(batch),
+                                     ["athlete_id", "id"], target.columns)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "upsert-sessions"))
+    return wh.tables(wh.publish({"sessions": merged}, tag="upsert_by_key"))["sessions"]
+
+
+def replace_child_sets(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    """Landed sets with every log that has sets in the newest export file replaced by those."""
+    target = model(spark, data_dir).sets
+    batch = _newest_file_model(spark, data_dir).sets
+    merged = merge_ops.replace_child_rows(merge_ops.tag_stored(target), merge_ops.tag_incoming(batch),
+                                          ["athlete_id", "exercise_log_id"], target.columns)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "replace-sets"))
+    return wh.tables(wh.publish({"sets": merged}, tag="replace_child_sets"))["sets"]
