@@ -21,6 +21,7 @@ from ironledger.plans import quality
 from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.plans.warehouse import Warehouse
 from ironledger.sources.exports import FILE_KEY, export_sections, records_to_landed, section_records
+from ironledger.session import materialize, scratch_path
 from ironledger.sources.landed import ATHLETE_SCOPE, FILE_SCOPE, Landed, Lookups, keep_last
 
 A = ["athlete_id"]
@@ -49,10 +50,26 @@ def newest_files(files: DataFrame) -> DataFrame:
     return files.join(chosen, FILE_KEY, "left_semi")
 
 
-def landed_from_files(files: DataFrame, scope=ATHLETE_SCOPE) -> Landed:
-    """Export files cut, parsed and reshaped like the landed section tables."""
-    tables = records_to_landed(section_records(export_sections(files)))
-    return Landed(tables=tables, scope=tuple(scope), athletes=files.select("athlete_id").distinct())
+def landed_from_files(files: DataFrame, scope=ATHLETE_SCOPE, stage: bool = False) -> Landed:
+    """Export files cut, parsed and reshaped like the landed section tables.
+
+    With ``stage`` the parsed records are written once to the shared folder,
+    so every table built from them reads the parse instead of repeating it.
+    """
+    records = section_records(export_sections(files))
+    athletes = files.select("athlete_id").distinct()
+    if stage:
+        records = materialize(records, "export-records")
+        athletes = materialize(athletes, "export-athletes")
+    return Landed(tables=records_to_landed(records), scope=tuple(scope), athletes=athletes)
+
+
+def staged_tables(spark: SparkSession, m: Model) -> dict[str, DataFrame]:
+    """Write a model's tables once, in dependency order, to a scratch folder."""
+    from ironledger.plans.store import build_model_tables
+
+    build_model_tables(m, Warehouse(spark, scratch_path(spark, "staging")).begin())
+    return model_tables(m)
 
 
 def gates(athletes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -78,13 +95,16 @@ def landed_history_build(spark: SparkSession, landed: Landed, lookups: Lookups,
                          warehouse: Warehouse) -> tuple[int, DataFrame]:
     """Build the ten tables from landed snapshots, write them with the orphan
     quarantine and validation report, and return (version, row counts)."""
+    from ironledger.plans.store import build_model_tables
+
     m = Model(landed, lookups)
+    version = warehouse.begin()
+    build_model_tables(m, version)
     tables = model_tables(m)
     report = quality.validation_report(m.athletes, tables, m.clean_sets, m.orphans,
                                        landed.rows("exercise_log_rows"))
-    version = warehouse.publish({**tables, "orphan_set_rows": m.orphans, "validation_report": report},
-                                tag="landed_history_build")
-    stored = warehouse.tables(version)
+    version.write("validation_report", report)
+    stored = warehouse.tables(version.commit(tag="landed_history_build"))
     athletes = stored["validation_report"].select(*A)
     return version, quality.table_counts(athletes, stored, TYPED_TABLES)
 
@@ -93,11 +113,11 @@ def full_refresh_load(spark: SparkSession, files: DataFrame, lookups: Lookups,
                       warehouse: Warehouse) -> DataFrame:
     """Load each athlete's newest export file end to end and report per athlete."""
     chosen = newest_files(files)
-    landed = landed_from_files(chosen)
+    landed = landed_from_files(chosen, stage=True)
     previous = warehouse.tables()
     stored_map = previous["exercise_muscle_map"] if previous else None
     m = Model(landed, lookups, stored_map=stored_map)
-    built = model_tables(m)
+    built = staged_tables(spark, m)
     athletes = landed.athletes
     gate = gates(athletes, built)
     passing = gate.filter("ok").select(*A)
@@ -113,7 +133,9 @@ def full_refresh_load(spark: SparkSession, files: DataFrame, lookups: Lookups,
 
 def _file_build(files: DataFrame, lookups: Lookups, stored_map: DataFrame | None) -> Model:
     """Every file built on its own: keys and joins are scoped to the file."""
-    return Model(landed_from_files(files, FILE_SCOPE), lookups, stored_map=None)
+    m = Model(landed_from_files(files, FILE_SCOPE, stage=True), lookups, stored_map=None)
+    staged_tables(files.sparkSession, m)
+    return m
 
 
 def merge_files(target: dict[str, DataFrame], files: DataFrame, lookups: Lookups,
@@ -156,6 +178,7 @@ def incremental_upsert_load(spark: SparkSession, target: dict[str, DataFrame], f
                             lookups: Lookups, warehouse: Warehouse) -> DataFrame:
     """Merge all export files into the target tables, gate, publish, count."""
     merged = merge_files(target, files, lookups)
+    merged = staged_tables_dict(spark, merged)
     athletes = target["sessions"].select(*A).unionByName(files.select(*A))
     for name in TYPED_TABLES:
         athletes = athletes.unionByName(target[name].select(*A))
@@ -165,3 +188,9 @@ def incremental_upsert_load(spark: SparkSession, target: dict[str, DataFrame], f
     tables = publish_gated(merged, target, passing, athletes)
     version = warehouse.publish(tables, tag="incremental_upsert_load")
     return quality.table_counts(athletes, warehouse.tables(version), TYPED_TABLES)
+
+
+def staged_tables_dict(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table once to a scratch folder and read it back."""
+    v = Warehouse(spark, scratch_path(spark, "staging")).begin()
+    return {name: v.write(name, df) for name, df in tables.items()}
