@@ -11,10 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironledger.operators import builders, sets
-from ironledger.plans import views
+from ironledger.functions.cleanse import cleanse_report
+from ironledger.operators import merge as merge_ops
+from ironledger.plans import dashboard, insights, pipeline, quality, views
 from ironledger.plans.model import TYPED_TABLES, Model
-from ironledger.session import configure
+from ironledger.plans.warehouse import Warehouse
+from ironledger.session import configure, scratch_path, shared_dir
+from ironledger.sources import exports
+from ironledger.sources.landed import SECTION_TABLES, landed_snapshot, read_lookups, read_table
+from ironledger.streaming import loads
 
 
 def model(spark: SparkSession, data_dir: str) -> Model:
@@ -193,7 +198,6 @@ def personal_record_timeline(spark, data_dir) -> DataFrame:
 
 # quality --------------------------------------------------------------------
 
-from ironledger.plans import dashboard, quality  # noqa: E402
 
 
 def table_counts(spark, data_dir) -> DataFrame:
@@ -292,11 +296,6 @@ def filter_options(spark, data_dir) -> DataFrame:
 
 # exports and loads ----------------------------------------------------------
 
-from ironledger.plans import pipeline  # noqa: E402
-from ironledger.plans.warehouse import Warehouse  # noqa: E402
-from ironledger.session import scratch_path  # noqa: E402
-from ironledger.sources import exports  # noqa: E402
-from ironledger.sources.landed import read_lookups, read_table  # noqa: E402
 
 
 def export_files(spark, data_dir) -> DataFrame:
@@ -334,8 +333,6 @@ def incremental_upsert_load(spark, data_dir, warehouse_root: str | None = None)
 
 # insights -------------------------------------------------------------------
 
-from ironledger.plans import insights  # noqa: E402
-from ironledger.session import shared_dir  # noqa: E402
 
 
 def exercise_popularity(spark, data_dir) -> DataFrame:
@@ -370,8 +367,6 @@ def learned_muscle_labels(spark, data_dir) -> DataFrame:
 
 # streams --------------------------------------------------------------------
 
-from ironledger.sources.landed import landed_snapshot  # noqa: E402
-from ironledger.streaming import loads  # noqa: E402
 
 
 def _table_glob(data_dir: str, name: str) -> str:
@@ -399,9 +394,6 @@ def export_stream_load(spark, data_dir, state_root: str | None = None) -> DataFr
 
 # typing and merges ------------------------------------------------------------
 
-from ironledger.functions.cleanse import cleanse_report  # noqa: E402
-from ironledger.operators import merge as merge_ops  # noqa: E402
-from ironledger.sources.landed import SECTION_TABLES  # noqa: E402
 
 
 def cleanse_values(spark, data_dir) -> DataFrame:
