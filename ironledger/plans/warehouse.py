@@ -25,8 +25,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
-# Sort keys that cluster each table's files by athlete, then by a date or id,
-# so that readers filtering on an athlete or date range skip whole row groups.
+# Sort keys of each table within its files: athlete, then a date or id, so
+# that readers filtering on an athlete or date range skip whole row groups.
 CLUSTER_KEYS = {
     "sessions": ["athlete_id", "id"],
     "exercise_logs": ["athlete_id", "workout_date", "id"],
@@ -105,7 +105,7 @@ class Version:
         self.written: list[tuple] = []
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write one table, clustered by athlete and key, and return it read back."""
+        """Write one table, sorted by athlete and key within each file, and return it read back."""
         path = f"{self.folder}/{name}"
         keys = [k for k in CLUSTER_KEYS.get(name, ["athlete_id"]) if k in df.columns]
         out = df.sortWithinPartitions(*keys) if keys else df
