@@ -131,9 +131,9 @@ def full_refresh_load(spark: SparkSession, files: DataFrame, lookups: Lookups,
     return warehouse.tables(version)["load_report"]
 
 
-def _file_build(files: DataFrame, lookups: Lookups, stored_map: DataFrame | None) -> Model:
+def _file_build(files: DataFrame, lookups: Lookups) -> Model:
     """Every file built on its own: keys and joins are scoped to the file."""
-    m = Model(landed_from_files(files, FILE_SCOPE, stage=True), lookups, stored_map=None)
+    m = Model(landed_from_files(files, FILE_SCOPE, stage=True), lookups)
     staged_tables(files.sparkSession, m)
     return m
 
@@ -146,7 +146,7 @@ def merge_files(target: dict[str, DataFrame], files: DataFrame, lookups: Lookups
     sets come from the last file that has any for it; the label map only
     gains exercise ids it lacks.
     """
-    fb = _file_build(files, lookups, None)
+    fb = _file_build(files, lookups)
     out = {}
     for name in ("settings", "sessions", "exercise_logs", "records", "bodyweight", "notes", "custom_exercises"):
         cols = target[name].columns
