@@ -37,7 +37,7 @@ def read_export_dir(spark: SparkSession, path: str) -> DataFrame:
     ``export_id`` is the path from the athlete folder on and ``received_at``
     the file's modification time.
     """
-    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     raw = raw.select("value", "_metadata.file_path", "_metadata.file_modification_time")
     export_id = F.regexp_extract("file_path", r"(athlete_id=[^/]+/[^/]+)$", 1)
     return raw.select(
