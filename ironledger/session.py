@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import ironledger
+
 # Settings every job relies on: UTC for all date and time arithmetic, ANSI
 # semantics (bad casts go through try_* functions explicitly) and adaptive
 # execution so that joins against small per-athlete aggregates become
@@ -52,9 +56,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. When
-    the session names none (local runs and tests) a fresh folder is created
-    and registered so later calls reuse it.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``; a
+    session without one raises an error there, since executors would write to
+    their own disks. A session on a single machine gets a fresh temporary
+    folder, registered so that later calls reuse it.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
@@ -64,6 +69,8 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     path = sc.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="ironledger-")
         sc.setCheckpointDir(path)
     return path.rstrip("/")
@@ -83,3 +90,8 @@ def materialize(df, name: str):
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def ship_functions() -> None:
+    """Send this package's functions to tasks by value: executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(ironledger)
