@@ -66,8 +66,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         at = end
 
 
-class WordHasher:
-    """Hashes the words that a table of byte values defines; make one in each task."""
+class ByteHasher:
+    """Polynomial hashes of byte strings over a table of byte values; make one in each task."""
 
     def __init__(self, values: np.ndarray):
         self.values = values
@@ -86,11 +86,21 @@ class WordHasher:
             powers.append(out)
         self.up, self.down = powers
 
+    def powered(self, data: np.ndarray) -> np.ndarray:
+        """The value of each byte times the power of its place."""
+        if len(self.up) < len(data):
+            self._grow(len(data))
+        return self.values[data] * self.up[: len(data)]
+
+
+class WordHasher(ByteHasher):
+    """Hashes the words whose bytes have a value other than 0."""
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words of a column in order, and each row's n + 1 word offsets."""
         data, offsets = text_bytes(texts)
-        terms = self.values[data]
-        inside = terms != 0
+        terms = self.powered(data)
+        inside = self.values[data] != 0
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         edges = offsets[:-1][offsets[:-1] < len(data)]
@@ -98,9 +108,6 @@ class WordHasher:
         starts = np.flatnonzero(first)
         if not len(starts):
             return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-        if len(self.up) < len(data):
-            self._grow(len(data))
-        terms *= self.up[: len(data)]
         return mixed(np.add.reduceat(terms, starts) * self.down[starts]), np.searchsorted(starts, offsets)
 
 
