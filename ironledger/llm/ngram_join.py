@@ -383,7 +383,13 @@ def similar_document_groups(spark, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: each group keeps the one with the least doc_id."""
-    groups = similar_documents(docs)
-    kept = groups.filter("component_id = doc_id or component_id is null").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept")
+    """The documents without near duplicates: each group keeps the one with the least doc_id.
+
+    Of repeated rows (same doc_id and text) one stays. Rows without a doc_id stay.
+    """
+    groups = materialize(similar_documents(docs).filter("doc_id is not null"), "groups")
+    extra = groups.filter("component_id <> doc_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    left = docs.join(extra, "doc_id", "left_anti")
+    once = left.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
