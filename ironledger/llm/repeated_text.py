@@ -31,7 +31,7 @@ from ironledger.session import materialize, ship_functions
 # Bytes of the rolling hash that chooses triggers.
 GRAM = 32
 # Text bytes, and with them keys, that one task holds.
-BUCKET_BYTES = 24_000_000
+BUCKET_BYTES = 10_000_000
 
 _BYTES = np.where(byte_values(lambda b: True) > 0, np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64), np.uint64(0))
 _SENT = 5
@@ -143,7 +143,7 @@ def _parse(match: int, parts: int):
 
     def run(batches):
         hasher = ByteHasher(_BYTES)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, size=BUCKET_BYTES)):
             batch = batch.sort_by("doc_id")
             found = []
             for piece in slices(batch):
