@@ -29,15 +29,15 @@ from ironledger.llm.words import ByteHasher, byte_values, mixed, slices, text_by
 from ironledger.session import materialize, ship_functions
 
 # Bytes of the rolling hash that chooses triggers.
-GRAM = 32
+GRAM = 48
 # Text bytes, and with them keys, that one task holds.
 BUCKET_BYTES = 10_000_000
 
 _BYTES = np.where(byte_values(lambda b: True) > 0, np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64), np.uint64(0))
-_SENT = 5
-_FIELDS = [("docs", np.int64), ("counts", np.int32), ("starts", np.int32), ("ends", np.int32)]
-_SCHEMA = pa.schema([("part", pa.int32()), *[(name, pa.binary()) for name, _ in _FIELDS], ("keys", pa.binary())])
-_COLUMNS = "part int, docs binary, counts binary, starts binary, ends binary, keys binary"
+# Bytes of a key that are sent beside its part, and of a content hash.
+_KEY, _CONTENT = 5, 4
+_SCHEMA = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("docs", "counts", "starts", "sizes", "keys", "contents")]])
+_COLUMNS = "part int, docs binary, counts binary, starts binary, sizes binary, keys binary, contents binary"
 
 # What is known of a phrase: its trigger occurs elsewhere, or all its windows occurred earlier.
 KNOWN, REPEATED = 0, 1
@@ -90,7 +90,24 @@ def phrases(hasher: ByteHasher, data: np.ndarray, offsets: np.ndarray, match: in
     return row, start - offsets[row], end - offsets[row], grams[trigger[first]], rolling(start, end + match - 1)
 
 
-def _rows(part: np.ndarray, parts: int, sign: int, doc, start, end, keys: np.ndarray) -> list[tuple]:
+def _planes(numbers: np.ndarray, width: int = 4) -> bytes:
+    """Numbers as all their lowest bytes, then all their second ones and so on, which compresses well."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _joined(column: pa.ChunkedArray, width: int = 4) -> np.ndarray:
+    """The numbers of all rows of a packed column."""
+    rows = column.to_pylist()
+    out = np.zeros((sum(map(len, rows)) // width, 8), np.uint8)
+    at = 0
+    for row in rows:
+        planes = np.frombuffer(row, np.uint8).reshape(width, -1)
+        out[at : at + planes.shape[1], :width] = planes.T
+        at += planes.shape[1]
+    return out.view(np.uint64).ravel()
+
+
+def _rows(part: np.ndarray, parts: int, sign: int, doc, start, end, key, content) -> list[tuple]:
     """Entries packed by part; those of one document must stand together in each part."""
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
@@ -98,48 +115,70 @@ def _rows(part: np.ndarray, parts: int, sign: int, doc, start, end, keys: np.nda
     for k in np.flatnonzero(np.diff(bounds)).tolist():
         own = order[bounds[k] : bounds[k + 1]]
         first = np.flatnonzero(np.append(True, doc[own][1:] != doc[own][:-1]))
-        out.append((k if sign > 0 else -1 - k, doc[own][first].astype(np.int64).tobytes(),
-                    np.diff(first, append=len(own)).astype(np.int32).tobytes(), start[own].astype(np.int32).tobytes(),
-                    end[own].astype(np.int32).tobytes(), keys[own].tobytes()))
+        out.append((k if sign > 0 else -1 - k, doc[own][first].astype(np.int64).tobytes(), _planes(np.diff(first, append=len(own))),
+                    _planes(start[own]), _planes((end - start)[own]), _planes(key[own], _KEY), _planes(content[own], _CONTENT)))
     return out
 
 
 def _entries(table: pa.Table):
-    docs, counts, starts, ends = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in _FIELDS)
-    return np.repeat(docs, counts), starts, ends, b"".join(table.column("keys").to_pylist())
+    """Document, start, end, key and content of all packed entries."""
+    docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
+    start = _joined(table.column("starts")).astype(np.int64)
+    return (np.repeat(docs, _joined(table.column("counts")).astype(np.int64)), start,
+            start + _joined(table.column("sizes")).astype(np.int64), _joined(table.column("keys"), _KEY),
+            _joined(table.column("contents"), _CONTENT))
 
 
 def _table(rows: list[tuple]) -> pa.Table:
     return pa.table(list(zip(*rows, strict=True)) or [[]] * len(_SCHEMA), schema=_SCHEMA)
 
 
-def _dealt(key, doc, start, end, parts: int) -> pa.Table:
-    """Send each key's first entry to its part; the task knows about the others.
+def _sorted_once(key, content, doc, start, end):
+    """Entries by key, content and corpus order, each place once: equal rows count as one document."""
+    order = np.lexsort((start, doc, content, key))
+    columns = [x[order] for x in (key, content, doc, start, end)]
+    other = np.zeros(max(0, len(order) - 1), bool)
+    for x in columns[:4]:
+        other |= x[1:] != x[:-1]
+    once = np.append(True, other)[: len(order)]
+    return [x[once] for x in columns]
+
+
+def _facts(doc, start, end, fact, parts: int, sign: int) -> list[tuple]:
+    """What is settled about some phrases or windows, packed by bucket of documents."""
+    order = np.lexsort((start, doc))
+    doc, start, end, fact = doc[order], start[order], end[order], fact[order]
+    return _rows(_bucket(doc, parts), parts, sign, doc, start, end, fact, np.zeros(len(doc), np.uint64))
+
+
+def _dealt(key, content, doc, start, end, parts: int, known: bool) -> pa.Table:
+    """Settle repetitions in this task and send the rest to the parts of their keys.
 
-    Even keys are triggers, odd ones contents. Entries with one key must be in
-    corpus order. What is settled goes to the documents' buckets, as parts below 0.
+    Of entries with equal key and content the first is sent.
+    With ``known``, keys are triggers: one with several contents here is known to
+    recur, so all its phrases are settled as such and one entry without a content
+    tells the other tasks. What is settled goes to parts below 0.
     """
-    order = np.argsort(key, kind="stable")
-    key, doc, start, end = key[order], doc[order], start[order], end[order]
-    later = np.append(False, key[1:] == key[:-1])[: len(key)]
-    followed = np.append(later[1:], False)[: len(key)]
-    content = (key & np.uint64(1)).astype(bool)
-    settled = later | followed & ~content
+    key, content, doc, start, end = _sorted_once(key, content | np.uint64(1), doc, start, end)
+    new_key = np.append(True, key[1:] != key[:-1])[: len(key)]
+    new = new_key | np.append(True, content[1:] != content[:-1])[: len(key)]
     rows = []
-    for chosen, of_key in ((~later, True), (settled, False)):
-        own = np.flatnonzero(chosen)
-        own = own[np.lexsort((start[own], doc[own]))]
-        if of_key:
-            part = (key[own] >> np.uint64(8 * _SENT)) % np.uint64(parts)
-            sent = key[own].view(np.uint8).reshape(-1, 8)[:, :_SENT]
-        else:
-            part, sent = _bucket(doc[own], parts), content[own].astype(np.uint8)
-        rows += _rows(part.astype(np.int32), parts, 1 if of_key else -1, doc[own], start[own], end[own], sent)
-    return _table(rows)
+    if known and len(key):
+        owner = np.cumsum(new_key) - 1
+        several = (np.bincount(owner[new], minlength=owner[-1] + 1) > 1)[owner]
+        settled, sent = ~new | several, new_key
+        content = np.where(several, np.uint64(0), content)
+    else:
+        settled, sent = ~new, new
+    rows += _facts(doc[settled], start[settled], end[settled], np.where(new[settled], KNOWN, REPEATED), parts, -1)
+    own = np.flatnonzero(sent)
+    own = own[np.lexsort((start[own], doc[own]))]
+    part = ((key[own] >> np.uint64(8 * _KEY)) % np.uint64(parts)).astype(np.int32)
+    return _table(rows + _rows(part, parts, 1, doc[own], start[own], end[own], key[own], content[own]))
 
 
 def _parse(match: int, parts: int):
-    """Trigger and content keys of all phrases."""
+    """All phrases, by trigger and content."""
 
     def run(batches):
         hasher = ByteHasher(_BYTES)
@@ -150,45 +189,38 @@ def _parse(match: int, parts: int):
                 doc = piece.column("doc_id").to_numpy()
                 row, *rest = phrases(hasher, *text_bytes(piece.column("text")), match)
                 found.append((doc[row], *rest))
-            if found:
-                doc, start, end, trigger, content = (np.concatenate(c) for c in zip(*found, strict=True))
-                key = np.concatenate([trigger & ~np.uint64(1), content | np.uint64(1)])
-                yield from _dealt(key, np.tile(doc, 2), np.tile(start, 2), np.tile(end, 2), parts).to_batches()
+            doc, start, end, trigger, content = (np.concatenate(c) for c in zip(*found, strict=True))
+            yield from _dealt(trigger, content, doc, start, end, parts, known=True).to_batches()
 
     return run
 
 
-def _settle(parts: int):
-    """What a part's keys say about their phrases, by bucket of documents."""
+def _settle(parts: int, known: bool):
+    """What a part's keys say about their phrases or windows, by bucket of documents."""
 
     def run(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         if part < 0:
             return table.set_column(0, _SCHEMA.field(0), pa.array([-1 - part] * len(table), pa.int32()))
-        doc, start, end, sent = _entries(table)
-        key = np.zeros((len(doc), 8), np.uint8)
-        key[:, :_SENT] = np.frombuffer(sent, np.uint8).reshape(-1, _SENT)
-        key = key.view(np.uint64).ravel()
-        order = np.lexsort((start, doc, key))
-        key, doc, start, end = key[order], doc[order], start[order], end[order]
-        once = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))
-        key, doc, start, end = key[once], doc[once], start[once], end[once]
-        same = key[1:] == key[:-1]
-        content = (key & np.uint64(1)).astype(bool)
-        told = np.flatnonzero(np.append(False, same) | np.append(same, False) & ~content)
-        told = told[np.lexsort((start[told], doc[told]))]
-        doc = doc[told]
-        return _table(_rows(_bucket(doc, parts), parts, 1, doc, start[told], end[told], content[told].astype(np.uint8)))
+        doc, start, end, key, content = _entries(table)
+        key, content, doc, start, end = _sorted_once(key, content, doc, start, end)
+        new_key = np.append(True, key[1:] != key[:-1])
+        new = new_key | np.append(True, content[1:] != content[:-1])
+        owner = np.cumsum(new_key) - 1
+        several = (np.bincount(owner[new], minlength=owner[-1] + 1) > 1) | (np.bincount(owner, content == 0) > 0)
+        told = ~new & (content > 0)
+        if known:
+            told |= new & several[owner] & (content > 0)
+        return _table(_facts(doc[told], start[told], end[told], np.where(new[told], KNOWN, REPEATED), parts, 1))
 
     return run
 
 
 def _by_document(facts: pa.Table):
     """A function that gives a document's window ranges with a certain fact."""
-    doc, start, end, kind = _entries(facts)
-    kind = np.frombuffer(kind, np.uint8)
+    doc, start, end, kind, _ = _entries(facts)
     order = np.argsort(doc, kind="stable")
-    doc, start, end, kind = doc[order], start[order].astype(np.int64), end[order].astype(np.int64), kind[order]
+    doc, start, end, kind = doc[order], start[order], end[order], kind[order]
 
     def ranges(wanted: int, doc_id: int) -> tuple[np.ndarray, np.ndarray]:
         low, high = np.searchsorted(doc, [doc_id, doc_id + 1])
@@ -222,7 +254,7 @@ def _dictionary(match: int, parts: int):
         if not found:
             return _table([])
         key, doc, at = (np.concatenate(c) for c in zip(*found, strict=True))
-        return _dealt(key | np.uint64(1), doc, at, at + 1, parts)
+        return _dealt(key, key >> np.uint64(32), doc, at, at + 1, parts, known=False)
 
     return run
 
@@ -266,10 +298,10 @@ def without_repeated_text(docs: DataFrame, match: int = 100, bucket_bytes: int =
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = max(1, -(-total // bucket_bytes))
     keys = texts.mapInArrow(_parse(match, parts), _COLUMNS)
-    facts = materialize(keys.groupBy("part").applyInArrow(_settle(parts), _COLUMNS), "phrases")
+    facts = materialize(keys.groupBy("part").applyInArrow(_settle(parts, known=True), _COLUMNS), "phrases")
     dealt = texts.withColumn("part", _bucket_column(parts)).groupBy("part")
     windows = dealt.cogroup(facts.groupBy("part")).applyInArrow(_dictionary(match, parts), _COLUMNS)
-    more = windows.groupBy("part").applyInArrow(_settle(parts), _COLUMNS)
+    more = windows.groupBy("part").applyInArrow(_settle(parts, known=False), _COLUMNS)
     return dealt.cogroup(facts.union(more).groupBy("part")).applyInArrow(
         _removed(match), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string",
     ).withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))
