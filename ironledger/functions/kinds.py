@@ -48,14 +48,19 @@ def _try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
 
 
+def _cut_fraction(c: Column, digits: int) -> Column:
+    """A plain number's text with at most ``digits`` decimals, so that a cast does not round up the rest."""
+    return F.regexp_replace(c, rf"^([^.eE]*\.[0-9]{{{digits}}})[0-9]+$", "$1")
+
+
 def int_kind(c: Column, type_name: str = "bigint") -> Column:
     """Any decimal or exponent number truncated toward zero: 12.9 -> 12, 1e3 -> 1000."""
-    return _try_cast(_try_cast(blank_null(c), "decimal(38,10)"), type_name)
+    return _try_cast(_try_cast(_cut_fraction(blank_null(c), 10), "decimal(38,10)"), type_name)
 
 
 def dec_kind(c: Column) -> Column:
     """decimal(12,4) rounded half up; NULL unless a number below 10^8 in size."""
-    return _try_cast(_try_cast(blank_null(c), "decimal(38,18)"), DEC)
+    return _try_cast(_try_cast(_cut_fraction(blank_null(c), 18), "decimal(38,18)"), DEC)
 
 
 def nonzero_kind(c: Column) -> Column:

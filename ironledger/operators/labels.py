@@ -16,11 +16,6 @@ from ironledger.functions.kinds import trim_ws
 LABEL_COLUMNS = ("muscle_group", "movement", "is_compound")
 DEFAULT_LABEL = ("Other", "other", False)
 
-# The rule list is configuration, not data: it is read once to build one
-# conditional expression. This bound keeps that expression a sane size.
-MAX_RULES = 5000
-
-
 _RULE_CACHE: dict = {}
 
 
@@ -30,9 +25,7 @@ def _rule_rows(rules: DataFrame) -> list:
     cached = _RULE_CACHE.get(key)
     if cached is not None and cached[0] is rules:
         return cached[1]
-    rows = rules.orderBy("rule_no").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"label_rules has more than {MAX_RULES} rows")
+    rows = rules.orderBy("rule_no").collect()
     _RULE_CACHE[key] = (rules, rows)
     return rows
 

@@ -136,7 +136,7 @@ def with_set_metrics(sets: DataFrame) -> DataFrame:
 
 def epley_numerator(weight: Column, reps: Column) -> Column:
     """30 x the Epley estimate, exact: weight x (30 + reps)."""
-    return weight * (reps + F.lit(30))
+    return weight * (reps.cast("bigint") + F.lit(30))
 
 
 def unify_sets(landed: Landed, logs: DataFrame, clean: DataFrame | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ironledger.functions.kinds import trim_ws
+from ironledger.operators.components import connected_components
 from ironledger.session import materialize
 
 A = ["athlete_id"]
@@ -71,7 +73,7 @@ def athlete_cohorts(settings: DataFrame, athletes: DataFrame) -> DataFrame:
     """Gender cohort per athlete from its settings row with the greatest row_id."""
     w = Window.partitionBy(*A).orderBy(F.col("row_id").desc_nulls_last())
     first = settings.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    g = F.lower(F.trim(F.col("gender")))
+    g = F.lower(trim_ws(F.col("gender")))
     cohort = F.when(g.isin("m", "f"), g).otherwise(F.lit("unknown"))
     return athletes.select(*A).join(first.select(*A, cohort.alias("cohort")), A, "left").select(
         *A, F.coalesce(F.col("cohort"), F.lit("unknown")).alias("cohort"))
@@ -132,31 +134,6 @@ def rename_edges(log_rows: DataFrame) -> DataFrame:
     return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Least-name label of every node's component, by min-label propagation.
-
-    Each round a node takes the least label among itself and its neighbours,
-    then jumps to its label's label; rounds stop when nothing changes. Every
-    round is written to the shared folder so lineage stays short.
-    """
-    labels = materialize(nodes.select(F.col("name"), F.col("name").alias("comp")).distinct(), "components")
-    links = materialize(edges.select(F.col("src"), F.col("dst")), "component-links")
-    for _ in range(max_rounds):
-        spread = links.join(labels.withColumnRenamed("name", "dst"), "dst").select(
-            F.col("src").alias("name"), "comp")
-        best = labels.unionByName(spread).groupBy("name").agg(F.min("comp").alias("comp"))
-        jump = best.select(F.col("name").alias("comp"), F.col("comp").alias("_next"))
-        hop = best.join(jump, "comp", "left").select(
-            "name", F.least(F.col("comp"), F.coalesce(F.col("_next"), F.col("comp"))).alias("comp"))
-        hop = materialize(hop, "components")
-        before = labels.withColumnRenamed("comp", "_before")
-        changed = hop.join(before, "name").filter(F.col("comp") != F.col("_before")).limit(1).count()
-        labels = hop
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def exercise_rename_components(log_rows: DataFrame) -> DataFrame:
     """Groups of exercise names linked by athletes using them for one exercise id."""
     from ironledger.functions.kinds import int_kind, text_or_empty
@@ -165,7 +142,9 @@ def exercise_rename_components(log_rows: DataFrame) -> DataFrame:
                            text_or_empty(F.col("ename")).alias("name")).filter(
         F.col("eid").isNotNull() & (F.col("name") != ""))
     per_name = used.groupBy("name").agg(F.count_distinct("athlete_id").alias("athletes"))
-    comps = connected_components(per_name.select("name"), rename_edges(log_rows))
+    linked = connected_components(rename_edges(log_rows), "src", "dst").withColumnRenamed("node", "name")
+    comps = per_name.select("name").join(linked, "name", "left").select(
+        "name", F.coalesce("component", "name").alias("comp"))
     sizes = comps.groupBy("comp").agg(F.count(F.lit(1)).alias("names_in_component"))
     return per_name.join(comps, "name").join(sizes, "comp").select(
         "name", F.col("comp").alias("component"), "names_in_component", "athletes")

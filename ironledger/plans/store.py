@@ -20,6 +20,9 @@ from ironledger.sources.landed import LOOKUP_TABLES, SECTION_TABLES, landed_snap
 
 STORED_EXTRAS = ("orphan_set_rows", "athletes")
 
+# Part of the store's key: raise it when the typed tables change, so that old stores are not read.
+BUILD_VERSION = b"2"
+
 _OPEN: dict = {}
 
 
@@ -32,7 +35,7 @@ def fingerprint(spark: SparkSession, data_dir: str) -> str:
         .select("path", "length", F.unix_millis("modificationTime").alias("mtime"))
         .orderBy("path").collect()
     )
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(BUILD_VERSION)
     for row in listing:
         digest.update(f"{row['path']}|{row['length']}|{row['mtime']}\n".encode())
     return digest.hexdigest()[:20]

@@ -264,12 +264,17 @@ def sets_relative(wide: DataFrame, date_bw: DataFrame) -> DataFrame:
 
 
 def _rel_scores(rel: DataFrame, keys: list[str], carried: list[str]) -> DataFrame:
-    exact = F.try_divide(F.col("weight_lbs"), F.col("bodyweight_lbs"))
-    r = rel.withColumn("week", week_of(F.col("workout_date")))
-    return r.groupBy(*keys).agg(
+    # Weights are summed per bodyweight, so that each sum is divided once.
+    weight = _working(F.col("weight_lbs"))
+    per_bodyweight = rel.withColumn("week", week_of(F.col("workout_date"))).groupBy(*keys, "bodyweight_lbs").agg(
         *[F.any_value(c).alias(c) for c in carried],
-        F.max(_working(exact)).alias("_max"),
-        F.avg(_working(exact)).alias("_avg"),
+        F.max(weight).alias("_heaviest"), F.sum(weight).alias("_sum"), F.count(weight).alias("_n"))
+    bodyweight = F.col("bodyweight_lbs")
+    rated = F.when(bodyweight != 0, F.col("_n"))
+    return per_bodyweight.groupBy(*keys).agg(
+        *[F.any_value(c).alias(c) for c in carried],
+        F.max(F.try_divide("_heaviest", bodyweight)).alias("_max"),
+        F.try_divide(F.sum(F.try_divide("_sum", bodyweight)), F.sum(rated)).alias("_avg"),
     ).select(*keys, *carried,
              round_dec(F.col("_max"), 3, "decimal(10,3)").alias("heaviest_score"),
              round_dec(F.col("_avg"), 3, "decimal(10,3)").alias("avg_score"))

@@ -2,16 +2,15 @@
 
 An export is a run of CSV tables, each opened by a banner ``### NAME ######``
 and closed by a line of six or more ``#``. Cutting is done with column
-expressions on each file row (no shuffle, no window); only the CSV reading of
-a section's text uses Python's ``csv`` module, in Arrow batches.
+expressions on each file row (no shuffle, no window); only reading a section's
+cells uses Python, in Arrow batches.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-
+import re
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -80,7 +79,7 @@ def export_sections(files: DataFrame) -> DataFrame:
     # Keep what precedes the first footer line, then drop the newline that
     # ends the banner and the one that precedes the footer or next banner.
     body = F.element_at(F.split(F.col("s.chunk"), FOOTER, 2), 1)
-    body = F.regexp_replace(F.regexp_replace(body, r"^\n", ""), r"\n$", "")
+    body = F.regexp_replace(F.regexp_replace(body, r"^\n", ""), r"\n\z", "")
     return out.select(*FILE_KEY, F.col("s.section").alias("section"), body.alias("body"))
 
 
@@ -95,24 +94,35 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def parse_section(body: str) -> tuple[list[str], list[list[str]]]:
-    """Header names and trimmed data records of one section's text.
+# One cell and what ends it. Quotes count only at a cell's start; a doubled one
+# stands for itself, and a cell whose quote never closes takes the rest of the text.
+CELL = re.compile(r'(?:"((?:[^"]++|"")*+)(?:"|\Z)([^,\n]*+)|([^,\n]*+))(,|\n|\Z)')
+
+
+def _rows(text: str) -> Iterator[list[str]]:
+    """The trimmed cells of each record."""
+    cells = []
+    for quoted, after, plain, end in CELL.findall(text):
+        cells.append((plain or quoted.replace('""', '"') + after).strip())
+        if end != ",":
+            yield cells
+            cells = []
+            if not end:
+                return
+
+
+def section_table(body: str) -> tuple[list[str], list[list[str]]]:
+    """Header names and records of one section's text, as many cells each.
 
-    Blank lines go first, even inside quoted cells. The first remaining line
-    is the header. Records whose cells are all blank are dropped; short
-    records are padded with empty strings and extra cells ignored.
+    Blank lines don't count, even inside quoted cells, and neither do records
+    with blank cells only.
     """
-    lines = [ln for ln in body.split("\n") if ln.strip() != ""]
-    if not lines:
+    head, _, rest = "\n".join(filter(str.strip, body.split("\n"))).partition("\n")
+    if not head:
         return [], []
-    header = [h.strip() for h in next(csv.reader([lines[0]]))]
-    records = []
-    if len(lines) > 1:
-        for rec in csv.reader(io.StringIO("\n".join(lines[1:]))):
-            if not rec or all(c.strip() == "" for c in rec):
-                continue
-            records.append([rec[i].strip() if i < len(rec) else "" for i in range(len(header))])
-    return header, records
+    header = next(_rows(head))
+    width = len(header)
+    return header, [(cells + [""] * width)[:width] for cells in _rows(rest) if any(cells)]
 
 
 def _records_batches(batches):
@@ -125,7 +135,7 @@ def _records_batches(batches):
         cols = {name: [] for name in arrow_schema.names}
         d = batch.to_pydict()
         for i in range(batch.num_rows):
-            header, records = parse_section(d["body"][i] or "")
+            header, records = section_table(d["body"][i] or "")
             for n, rec in enumerate(records, start=1):
                 cols["athlete_id"].append(d["athlete_id"][i])
                 cols["export_id"].append(d["export_id"][i])

@@ -30,18 +30,9 @@ ATHLETE_SCOPE = ("athlete_id",)
 FILE_SCOPE = ("athlete_id", "export_id", "received_at")
 
 
-_READERS: dict = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder; the reader (file listing, footers) is made once per session."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    key = (id(spark), spark.sparkContext.applicationId, path)
-    df = _READERS.get(key)
-    if df is None:
-        df = spark.read.parquet(path)
-        _READERS[key] = df
-    return df
+    """A table of the folder, with all files that are there now."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def latest_export(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from golden import files_frame
-from ironledger.sources.exports import export_sections, parse_section, section_records
+from ironledger.sources.exports import export_sections, section_table, section_records
 
 # Made-up export text for the tests.
 MESSY = (
@@ -39,8 +39,8 @@ def test_sections_last_name_wins_and_bom_crlf(spark):
     assert got["EMPTY"] == ""
 
 
-def test_parse_section_quotes_blank_lines_and_ragged_rows():
-    header, records = parse_section(
+def test_section_table_quotes_blank_lines_and_ragged_rows():
+    header, records = section_table(
         "\n_id, mynote ,mynote\n" '1,"first, line\n\nsecond ""q""",kept\n' "2,5'10\" tall\n\n,,\n3\n")
     assert header == ["_id", "mynote", "mynote"]
     assert records == [["1", 'first, line\nsecond "q"', "kept"], ["2", "5'10\" tall", ""], ["3", "", ""]]
@@ -58,3 +58,10 @@ def test_banner_inside_quotes_still_cuts(spark):
     body = '### NOTES ######\n_id,mynote\n1,"x\n### SETTING ######\nrow_id\n7\n'
     got = sections(spark, body)
     assert set(got) == {"NOTES", "SETTING"}
+
+
+def test_cells_of_any_length_and_unclosed_quotes():
+    long = "x" * 1_000_000
+    assert section_table(f'a,b\n"{long}",2') == (["a", "b"], [[long, "2"]])
+    assert section_table('a,b\n1,"never closed\n2,3') == (["a", "b"], [["1", "never closed\n2,3"]])
+    assert section_table('a\n"say ""hi"""x') == (["a"], [['say "hi"x']])

@@ -71,3 +71,12 @@ def test_trim_matches_python_strip(spark):
     cell = "　\t name  \n"
     assert one(spark, K.blank_null, cell) == cell.strip()
     assert one(spark, K.blank_null, " \t ") is None
+
+
+def test_long_fractions_are_neither_rounded_up_nor_twice(spark):
+    from ironledger.functions.kinds import dec_kind, int_kind
+
+    row = spark.createDataFrame([("12.99999999999", "1.00004999999999999999")], "i string, d string").select(
+        int_kind(F.col("i")), dec_kind(F.col("d"))).first()
+    assert row[0] == 12
+    assert str(row[1]) == "1.0000"
