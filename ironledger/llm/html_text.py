@@ -23,7 +23,7 @@ _NAMES = str.split
 VOID = frozenset(_NAMES("area base br col embed hr img input link meta param source track wbr"))
 RAW = frozenset(_NAMES("script style textarea title xmp iframe noembed noframes"))
 HIDDEN = frozenset(_NAMES(
-    "head script style template noscript iframe noembed noframes object svg math canvas audio video datalist select textarea"))
+    "head title script style template noscript iframe noembed noframes object svg math canvas audio video datalist select textarea"))
 # Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = frozenset(_NAMES("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr"))
 BLOCKS = SPACED | frozenset(_NAMES(

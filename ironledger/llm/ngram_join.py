@@ -390,6 +390,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     groups = materialize(similar_documents(docs).filter("doc_id is not null"), "groups")
     extra = groups.filter("component_id <> doc_id").select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    left = docs.join(extra, "doc_id", "left_anti")
+    left = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return left
     once = left.join(repeated, "doc_id", "left_anti")
     return once.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)

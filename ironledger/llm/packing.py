@@ -57,15 +57,15 @@ def _tokenized(ranks: bytes, sequence_length: int, end_id: int):
 
 
 def few_piece_patterns(lengths: np.ndarray, full: int) -> np.ndarray:
-    """All ascending pairs and triples of the lengths that fill a sequence; pairs start with 0."""
+    """Ascending pairs and triples of lengths that fill a sequence, one of them over half; pairs start with 0."""
     a, b = np.meshgrid(np.append(0, lengths), lengths, indexing="ij")
     a, b = a.ravel(), b.ravel()
     c = full - a - b
-    ok = (a <= b) & (b <= c) & np.isin(c, lengths)
+    ok = (a <= b) & (b <= c) & (2 * c > full) & np.isin(c, lengths)
     return np.stack([a[ok], b[ok], c[ok]], axis=1)
 
 
-def fitted_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 6000) -> np.ndarray:
+def fitted_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 2000) -> np.ndarray:
     """Repeat counts, none negative, whose pieces come closest to the counts by length.
 
     Each step sets the repeats of the pattern with the steepest descent to its
@@ -87,25 +87,31 @@ def fitted_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 6000)
     return repeats
 
 
-def packing_plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of piece lengths and their repeats, which use up ``counts`` (by length) exactly."""
-    full = len(counts) - 1
-    left = counts.astype(np.int64).copy()
-    plan = [((full,), int(left[full]))] if left[full] else []
-    left[full] = 0
-    patterns = few_piece_patterns(np.flatnonzero(left), full)
-    if len(patterns):
-        repeats = fitted_repeats(patterns, left)
-        for k in np.argsort(-repeats, kind="stable"):
-            lengths, uses = np.unique(patterns[k][patterns[k] > 0], return_counts=True)
-            n = min(int(round(repeats[k])), int((left[lengths] // uses).min()))
-            if n > 0:
-                plan.append((tuple(patterns[k][patterns[k] > 0].tolist()), n))
-                left[lengths] -= n * uses
-            elif repeats[k] < 0.5:
-                break
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def _fitted(left: np.ndarray) -> Plan:
+    """Patterns of few pieces with their fitted repeats; takes their pieces out of ``left``."""
+    plan: Plan = []
+    patterns = few_piece_patterns(np.flatnonzero(left), len(left) - 1)
+    repeats = fitted_repeats(patterns, left) if len(patterns) else np.zeros(0)
+    for k in np.argsort(-repeats, kind="stable"):
+        if repeats[k] < 0.5:
+            break
+        pattern = patterns[k][patterns[k] > 0]
+        lengths, uses = np.unique(pattern, return_counts=True)
+        n = min(int(round(repeats[k])), int((left[lengths] // uses).min()))
+        if n > 0:
+            plan.append((tuple(pattern.tolist()), n))
+            left[lengths] -= n * uses
+    return plan
+
+
+def _best_fit(left: np.ndarray) -> Plan:
+    """Each sequence starts with the longest piece left and takes the longest ones that fit."""
+    plan: Plan = []
     while left.any():
-        pattern, room = [], full
+        pattern, room = [], len(left) - 1
         free = left.copy()
         while len(fits := np.flatnonzero(free[: room + 1])):
             pattern.append(int(fits[-1]))
@@ -118,7 +124,21 @@ def packing_plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return plan
 
 
-def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
+def packing_plan(counts: np.ndarray) -> Plan:
+    """Patterns of piece lengths and their repeats, which use up ``counts`` (by length) exactly.
+
+    Fitted patterns are kept where they save sequences over best fit alone.
+    """
+    full = len(counts) - 1
+    left = counts.astype(np.int64).copy()
+    whole = [((full,), int(left[full]))] if left[full] else []
+    left[full] = 0
+    alone = _best_fit(left.copy())
+    fitted = _fitted(left)
+    return whole + min(fitted + _best_fit(left), alone, key=lambda plan: sum(n for _, n in plan))
+
+
+def _places(plan: Plan) -> np.ndarray:
     """For each length, which numbers of its pieces go to which sequences, and where."""
     rows, used, sequence = [], {}, 0
     for pattern, n in plan:
