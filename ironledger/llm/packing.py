@@ -26,11 +26,14 @@ from ironledger.session import materialize, ship_functions
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Texts that the vocabulary encodes as one id of their own.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # Length and number of the pieces with numbers from ``first`` on, by pattern.
 _PLACE = np.dtype([("length", np.int64), ("first", np.int64), ("sequence", np.int64), ("offset", np.int64)])
 
 
-def _tokenized(ranks: bytes, sequence_length: int, end_id: int):
+def _tokenized(ranks: bytes, special_tokens: dict[str, int], sequence_length: int, end_id: int):
     """The pieces of each document: place in it, length and checksum of its ids."""
 
     def run(batches):
@@ -38,12 +41,12 @@ def _tokenized(ranks: bytes, sequence_length: int, end_id: int):
 
         lines = (line.split() for line in ranks.splitlines() if line)
         encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines}, special_tokens={})
+            "ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines}, special_tokens=special_tokens)
         for batch in batches:
             for part in slices(batch):
                 rows = []
                 for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                     end = (len(ids) - 1) % sequence_length + 1
                     for piece, start in enumerate([0, *range(end, len(ids), sequence_length)]):
                         own = ids[start : end if piece == 0 else start + sequence_length]
@@ -166,11 +169,15 @@ def _placed(places: np.ndarray):
     return run
 
 
-def packed(docs: DataFrame, ranks: bytes, sequence_length: int = 1024, end_id: int = 2) -> DataFrame:
+def packed(
+    docs: DataFrame, ranks: bytes, sequence_length: int = 1024, end_id: int = 2,
+    special_tokens: dict[str, int] = SPECIAL_TOKENS,
+) -> DataFrame:
     """Pack documents into as few sequences of at most ``sequence_length`` tokens as possible.
 
     ``docs`` has doc_id and text; other columns are ignored. ``ranks`` is a
-    byte-level vocabulary in tiktoken's format. A document is the ids of its
+    byte-level vocabulary in tiktoken's format, which ``special_tokens`` adds to:
+    where one stands in a text, it becomes its own id. A document is the ids of its
     whole text and then ``end_id``; a null or empty text is ``end_id`` alone. A
     longer document is cut into full pieces, only the first of which may be
     shorter.
@@ -182,7 +189,7 @@ def packed(docs: DataFrame, ranks: bytes, sequence_length: int = 1024, end_id: i
     ship_functions()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pieces = materialize(texts.mapInArrow(
-        _tokenized(ranks, sequence_length, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+        _tokenized(ranks, special_tokens, sequence_length, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
     counts = np.zeros(sequence_length + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]

@@ -137,6 +137,20 @@ def test_packed_pieces_cover_every_document(docs, rows):
         assert end <= 256
 
 
+def test_special_tokens_in_texts_become_one_id(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    # Made-up texts that quote the vocabulary's control token.
+    texts = ["a<|endoftext|>b", "<|endoftext|><|endoftext|>", "<|endoftext |>", "x <|ENDOFTEXT|>"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.packed(docs, packing.vocabulary()).collect():
+        ids = np.array([*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 2], "<u4")
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
 def test_packing_plan_uses_every_piece_once():
     counts = np.append(0, np.random.default_rng(1).integers(0, 90, 128))
     used = np.zeros(129, int)
