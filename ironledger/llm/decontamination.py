@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironledger.llm.selection import without_ids
 from ironledger.llm.words import ALPHANUMERIC, WordHasher, runs, slices
 from ironledger.session import ship_functions
 
@@ -188,5 +189,4 @@ def contamination_report(spark, data_dir: str) -> DataFrame:
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that benchmark passages don't contaminate; rows without an id stay."""
-    bad = benchmark_matches(docs, benchmark).filter(contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, benchmark_matches(docs, benchmark).filter(contaminated()))

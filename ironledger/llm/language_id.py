@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironledger.llm.selection import without_ids
 from ironledger.llm.words import slices, text_bytes
 from ironledger.session import ship_functions
 
@@ -186,5 +187,4 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
     model = fitted(docs)
     if model is None:
         return docs
-    rejected = languages_of(docs, model).filter("rejected").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, languages_of(docs, model).filter("rejected"))

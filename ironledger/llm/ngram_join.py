@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironledger.llm.selection import without_ids
 from ironledger.llm.words import SPACE_SEPARATED, WordHasher, mixed, runs, slices
 from ironledger.operators.components import connected_components
 from ironledger.session import materialize, ship_functions
@@ -325,7 +326,8 @@ def _node_links(candidates: DataFrame, percent: int, part_ngrams: int) -> DataFr
     blocks = connected_components(near, "node", "least").withColumnRenamed("component", "block")
     weights = candidates.select("node", F.size("ngrams").alias("weight")).join(blocks, "node")
     parts = weights.groupBy("block").agg(F.ceil(F.sum("weight") / part_ngrams).cast("int").alias("parts"))
-    nodes = materialize(candidates.join(blocks, "node").join(parts, "block").withColumns({
+    placed = materialize(blocks.join(parts, "block"), "placed")
+    nodes = materialize(candidates.join(placed, "node").withColumns({
         "part": F.pmod(F.xxhash64("node"), "parts").cast("int"), "component": F.col("node")}), "blocks")
     pilots = F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     links = _linked(nodes.withColumns({"i": F.lit(0), "j": F.explode(pilots)}), percent)
@@ -388,9 +390,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Of repeated rows (same doc_id and text) one stays. Rows without a doc_id stay.
     """
     groups = materialize(similar_documents(docs).filter("doc_id is not null"), "groups")
-    extra = groups.filter("component_id <> doc_id").select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    left = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    left = without_ids(docs, groups.filter("component_id <> doc_id"))
     if repeated.isEmpty():
         return left
     once = left.join(repeated, "doc_id", "left_anti")

@@ -44,3 +44,12 @@ def test_exact_search_matches_all_pairs(spark):
         scores[query] = -np.inf
         assert ids == np.lexsort((np.arange(700), -scores))[:10].tolist()
     assert len(result) == 14
+
+
+def test_left_out_ids_spare_rows_without_one(spark):
+    from ironledger.llm.selection import without_ids
+
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "c")], "doc_id long, text string")
+    ids = spark.createDataFrame([(1, 0), (1, 1), (None, 2), (9, 3)], "doc_id long, text long")
+    assert sorted(without_ids(docs, ids).collect(), key=str) == [(2, None), (None, "c")]
+    assert without_ids(docs, ids.limit(0)).count() == 4
