@@ -50,6 +50,13 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str], colum
     return keep_last(both, keys, order="_order").select(*columns)
 
 
+def first_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per key, the stored row, else the row of the first incoming file carrying it."""
+    both = stored.select(*columns, *ORDER).unionByName(incoming.select(*columns, *ORDER))
+    both = both.withColumn("_order", _order())
+    return keep_last(both, keys, order="_order", descending=False).select(*columns)
+
+
 def replace_child_rows(stored: DataFrame, incoming: DataFrame, parent_keys: list[str],
                        columns: list[str]) -> DataFrame:
     """All child rows of each parent come from the latest source that has any.

@@ -144,7 +144,8 @@ def merge_files(target: dict[str, DataFrame], files: DataFrame, lookups: Lookups
 
     Keyed tables take, per key, the row of the last file carrying it; a log's
     sets come from the last file that has any for it; the label map only
-    gains exercise ids it lacks.
+    gains exercise ids it lacks, labelled by their name in the first file that
+    carries them. So merging files together equals merging them one by one.
     """
     fb = _file_build(files, lookups)
     out = {}
@@ -156,11 +157,12 @@ def merge_files(target: dict[str, DataFrame], files: DataFrame, lookups: Lookups
     base_target = target["exercises"].select(*base_cols)
     incoming = merge.tag_incoming(fb.base_exercises, arrival_first=arrival_first)
     base = merge.upsert_by_key(merge.tag_stored(base_target), incoming, [*A, "eid"], base_cols)
+    first_named = merge.first_by_key(merge.tag_stored(base_target), incoming, [*A, "eid"], base_cols)
     set_cols = ["athlete_id", *SET_COLUMNS, "volume", "est_1rm"]
     out["sets"] = merge.replace_child_rows(
         merge.tag_stored(target["sets"]), merge.tag_incoming(fb.sets, arrival_first=arrival_first),
         [*A, "exercise_log_id"], set_cols)
-    classified = _classify(base, lookups)
+    classified = _classify(first_named, lookups)
     merged_map = merge_muscle_map(base, classified, lookups.seed, lookups.overrides,
                                   stored=target["exercise_muscle_map"])
     keep = target["exercise_muscle_map"].join(merged_map.select(*A, "eid"), [*A, "eid"], "left_anti")

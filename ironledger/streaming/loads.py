@@ -9,6 +9,8 @@ input is applied twice or skipped.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,20 +34,24 @@ def _run(stream: DataFrame, handler, checkpoint: str, files_per_batch: int | Non
 
 
 def weekly_volume_batch(spark: SparkSession, state: Warehouse, landed: Landed, lookups: Lookups):
-    """The micro-batch handler for streamed set rows."""
+    """The micro-batch handler for streamed set rows.
+
+    A new state starts with the weeks of all athletes as if no set row existed,
+    so athletes whose logs only hold packed text are there from the beginning.
+    """
+    if state.tables() is None:
+        no_rows = landed.rows("set_log_rows").limit(0)
+        packed_only = replace(landed, tables={**landed.tables, "set_log_rows": no_rows})
+        state.publish({"set_rows": no_rows, "weekly": views.weekly_volume(Model(packed_only, lookups).wide_sets)},
+                      tag="before-stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if state.has_tag(tag):
             return
         prev = state.tables()
-        rows = batch.select(*landed.rows("set_log_rows").columns)
-        if prev is not None:
-            stored_rows = prev["set_rows"]
-            stored_weeks = prev["weekly"]
-        else:
-            stored_rows = rows.limit(0)
-            stored_weeks = None
+        stored_rows, stored_weeks = prev["set_rows"], prev["weekly"]
+        rows = batch.select(*stored_rows.columns)
         touched = rows.select(*A).distinct()
         # Newest export per athlete wins; copies (same athlete, export, row) count once.
         merged = latest_export(stored_rows.join(touched, A, "left_semi").unionByName(rows)).dropDuplicates(
@@ -54,8 +60,7 @@ def weekly_volume_batch(spark: SparkSession, state: Warehouse, landed: Landed, l
         part.tables["set_log_rows"] = merged
         weeks = views.weekly_volume(Model(part, lookups).wide_sets)
         all_rows = stored_rows.join(touched, A, "left_anti").unionByName(merged)
-        if stored_weeks is not None:
-            weeks = stored_weeks.join(touched, A, "left_anti").unionByName(weeks.select(*stored_weeks.columns))
+        weeks = stored_weeks.join(touched, A, "left_anti").unionByName(weeks.select(*stored_weeks.columns))
         state.publish({"set_rows": all_rows, "weekly": weeks}, tag=tag)
 
     return handle
@@ -73,8 +78,7 @@ def stream_weekly_volume(spark: SparkSession, set_rows_source: str, landed: Land
         set_rows_source)
     state = Warehouse(spark, f"{state_root}/state")
     _run(stream, weekly_volume_batch(spark, state, landed, lookups), f"{state_root}/_checkpoint")
-    tables = state.tables()
-    return tables["weekly"] if tables else None
+    return state.tables()["weekly"]
 
 
 def _empty_tables(files: DataFrame, lookups: Lookups) -> dict[str, DataFrame]:

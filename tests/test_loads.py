@@ -3,8 +3,10 @@
 import datetime as dt
 from golden import GOLDEN_EXPORT, files_frame, golden_files, lookups
 from ironledger.plans import pipeline, views
+from ironledger.plans.model import Model
 from ironledger.plans.warehouse import Warehouse
 from ironledger.session import scratch_path
+from ironledger.streaming import loads
 
 TABLES = ("sessions", "exercise_logs", "sets", "exercises", "exercise_muscle_map", "bodyweight")
 
@@ -65,3 +67,35 @@ def test_stream_weekly_volume_equals_batch(spark, data_root):
     batch = views.weekly_volume(jobs.model(spark, data_dir).wide_sets)
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(
         map(tuple, batch.select(*streamed.columns).collect()), key=str)
+
+
+def test_stream_has_athletes_whose_logs_only_hold_packed_text(spark):
+    # Athlete 8 is made up: the same export without any set row.
+    packed = "\n".join(line for line in GOLDEN_EXPORT.splitlines() if not line.startswith(("11,0,", "11,1,", "13,0,", ",0,")))
+    arrived = dt.datetime(2024, 1, 23)
+    files = files_frame(spark, [(7, "athlete_id=7/export_2024-01-22.csv", arrived, GOLDEN_EXPORT),
+                                (8, "athlete_id=8/export_2024-01-22.csv", arrived, packed)])
+    landed = pipeline.landed_from_files(files, stage=True)
+    source = scratch_path(spark, "t-set-rows")
+    landed.rows("set_log_rows").write.parquet(source)
+    streamed = loads.stream_weekly_volume(spark, source, landed, lookups(spark), scratch_path(spark, "t-packed"))
+    batch = views.weekly_volume(Model(landed, lookups(spark)).wide_sets)
+    rows = sorted(map(tuple, streamed.collect()))
+    assert {r[0] for r in rows} == {7, 8}
+    assert rows == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+
+
+def test_new_exercise_is_labelled_by_its_first_name(spark):
+    wh = Warehouse(spark, scratch_path(spark, "t-names"))
+    pipeline.full_refresh_load(spark, golden_files(spark), lookups(spark), wh)
+
+    def export(month, name):
+        # Made up: one more log, of an exercise that is renamed between the files.
+        row = f"14,7,2050,{name},1,1,2024-01-02,1704103600,,50x10\n"
+        body = GOLDEN_EXPORT.replace("13,7,2002,", row + "13,7,2002,")
+        return (7, f"athlete_id=7/export_2024-0{month}-01.csv", dt.datetime(2024, month, 2), body)
+
+    both = files_frame(spark, [export(3, "Face Pull"), export(4, "Leg Press")])
+    merged = pipeline.merge_files(wh.tables(), both, lookups(spark))
+    row = merged["exercises"].filter("eid = 2050").first()
+    assert (row["canonical_name"], row["muscle_group"]) == ("Leg Press", "rear delts")
