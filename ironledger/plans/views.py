@@ -264,6 +264,8 @@ def sets_relative(wide: DataFrame, date_bw: DataFrame) -> DataFrame:
 
 
 def _rel_scores(rel: DataFrame, keys: list[str], carried: list[str]) -> DataFrame:
+    # Each ratio is exact to 17 places. The mean is first rounded to 12, so that one which
+    # lies exactly between two results, such as 0.1235, is still rounded up.
     exact = F.try_divide(F.col("weight_lbs"), F.col("bodyweight_lbs"))
     r = rel.withColumn("week", week_of(F.col("workout_date")))
     return r.groupBy(*keys).agg(
@@ -272,7 +274,7 @@ def _rel_scores(rel: DataFrame, keys: list[str], carried: list[str]) -> DataFram
         F.avg(_working(exact)).alias("_avg"),
     ).select(*keys, *carried,
              round_dec(F.col("_max"), 3, "decimal(10,3)").alias("heaviest_score"),
-             round_dec(F.col("_avg"), 3, "decimal(10,3)").alias("avg_score"))
+             round_dec(F.round("_avg", 12), 3, "decimal(10,3)").alias("avg_score"))
 
 
 def rel_strength_week(rel: DataFrame) -> DataFrame:
