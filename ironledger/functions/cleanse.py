@@ -2,12 +2,15 @@
 
 A spec lists, per output column, the raw column it reads and its kind (see
 :mod:`ironledger.functions.kinds`). :func:`cleanse` projects a raw table to
-typed columns in one ``select``; :func:`cleanse_report` counts, per column,
-how many non-blank cells were kept and how many became NULL.
+typed columns in one ``select``; :func:`cleanse_all` does so for several tables;
+:func:`cleanse_report` counts, per column, how many non-blank cells were kept
+and how many became NULL.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from ironledger.functions.kinds import KINDS, blank_null
 
 # (output column, raw column, kind) per landed section table.
 SPECS = {
-    "setting_rows": [("row_id", "row_id", "bigint"), ("userid", "userid", "bigint"), ("dob", "dob", "date"),
+    "setting_rows": [("row_id", "row_id", "bigint"), ("userid", "userid", "bigint"), ("gender", "gender", "text"),
+                     ("dob", "dob", "date"),
                      ("mass_unit", "mass", "text"), ("length_unit", "length", "text"),
                      ("week_start", "week_start", "int"), ("raw_timestamp", "raw_timestamp", "datetime")],
     "session_rows": [("id", "_id", "bigint"), ("userid", "userid", "bigint"), ("day_id", "day_id", "bigint"),
@@ -27,11 +31,12 @@ SPECS = {
                      ("calories", "calories", "dec"), ("avg_heart_rate", "avg_heart_rate", "dec"),
                      ("edit_time", "edit_time", "epoch")],
     "exercise_log_rows": [("id", "_id", "bigint"), ("userid", "userid", "bigint"), ("eid", "eid", "int"),
-                          ("session_id", "belongsession", "bigint"), ("workout_date", "mydate", "date"),
+                          ("ename", "ename", "text"), ("session_id", "belongsession", "bigint"), ("workout_date", "mydate", "date"),
                           ("est_1rm_reported", "record", "dec"), ("is_system", "belongsys", "flag"),
                           ("log_time", "logtime", "epoch"), ("raw_logs", "logs", "text_keep")],
     "set_log_rows": [("exercise_log_id", "exercise_log_id", "bigint"), ("set_index", "set_index", "int"),
                      ("weight_lbs", "weight_lbs", "dec"), ("reps", "reps", "int"),
+                     ("set_type", "set_type", "text"),
                      ("set_time", "log_time", "epoch")],
     "record_rows": [("id", "_id", "bigint"), ("userid", "userid", "bigint"), ("eid", "eid", "int"),
                     ("is_system", "belongsys", "flag"), ("record", "record", "dec"),
@@ -67,6 +72,15 @@ def cleanse(raw: DataFrame, spec, keep=PREFIX) -> DataFrame:
     return raw.select(*cols)
 
 
+def cleanse_all(tables: dict[str, DataFrame], specs=SPECS) -> DataFrame:
+    """The typed rows of all tables, one for each raw row, with the name of their table.
+
+    The columns are those of all specs; a row is NULL in those its table lacks.
+    """
+    parts = [cleanse(tables[name], spec).select(F.lit(name).alias("table_name"), "*") for name, spec in specs.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def cleanse_report(tables: dict[str, DataFrame], specs=SPECS) -> DataFrame:
     """Per table and column: non-blank raw cells, typed values kept, values turned NULL.
 
@@ -88,7 +102,4 @@ def cleanse_report(tables: dict[str, DataFrame], specs=SPECS) -> DataFrame:
             ))
         row = raw.agg(F.array(*entries).alias("_cols")).select(F.inline("_cols"))
         parts.append(row.withColumn("rejected", F.col("cells") - F.col("typed")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironledger.functions.cleanse import cleanse_report
+from ironledger.functions.cleanse import cleanse_all
 from ironledger.operators import merge as merge_ops
 from ironledger.plans import dashboard, insights, pipeline, quality, views
 from ironledger.plans.model import TYPED_TABLES, Model
@@ -62,12 +62,20 @@ def packed_sets(spark, data_dir) -> DataFrame:
     return model(spark, data_dir).packed_sets
 
 
-def clean_sets(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).clean_sets
+def _published(spark, root: str | None, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write tables as a new version under ``root`` (default: a new folder) and read them back."""
+    warehouse = Warehouse(spark, root or scratch_path(spark, next(iter(tables))))
+    return warehouse.tables(warehouse.publish(tables))
 
 
-def sets_table(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).sets
+def clean_sets(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    """Set rows of built logs; those without one are written beside them as ``orphan_set_rows``."""
+    m = model(spark, data_dir)
+    return _published(spark, warehouse_root, clean_set_rows=m.clean_sets, orphan_set_rows=m.orphans)["clean_set_rows"]
+
+
+def sets_table(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    return _published(spark, warehouse_root, sets=model(spark, data_dir).sets)["sets"]
 
 
 def records_table(spark, data_dir) -> DataFrame:
@@ -90,12 +98,18 @@ def classified_exercises(spark, data_dir) -> DataFrame:
     return model(spark, data_dir).classified
 
 
-def muscle_map(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).exercise_muscle_map
+def muscle_map(spark, data_dir, map_root: str | None = None) -> DataFrame:
+    """The label map, merged into the one stored under ``map_root``, which no refresh of other tables touches."""
+    configure(spark)
+    root = map_root or scratch_path(spark, "muscle-map")
+    before = Warehouse(spark, root).tables()
+    m = Model(landed_snapshot(spark, data_dir), read_lookups(spark, data_dir),
+              stored_map=before and before["exercise_muscle_map"])
+    return _published(spark, root, exercise_muscle_map=m.exercise_muscle_map)["exercise_muscle_map"]
 
 
-def exercises_table(spark, data_dir) -> DataFrame:
-    return model(spark, data_dir).exercises
+def exercises_table(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    return _published(spark, warehouse_root, exercises=model(spark, data_dir).exercises)["exercises"]
 
 
 # views ----------------------------------------------------------------------
@@ -360,9 +374,14 @@ def exercise_rename_components(spark, data_dir) -> DataFrame:
     return insights.exercise_rename_components(m.landed.rows("exercise_log_rows"))
 
 
-def learned_muscle_labels(spark, data_dir) -> DataFrame:
+def learned_muscle_labels(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    """Predicted labels; the model's agreement with the seed is written beside them as ``label_quality``."""
     m = stored(spark, data_dir)
-    return insights.learned_muscle_labels(m.exercises, m.classified, m.lookups.seed, m.lookups.overrides)
+    label_model = insights.train_label_model(m.lookups.seed)
+    labels = insights.learned_muscle_labels(m.exercises, m.classified, m.lookups.seed, m.lookups.overrides, label_model)
+    quality_row = spark.createDataFrame(
+        [(insights.seed_agreement(label_model, m.lookups.seed),)], "seed_agreement double")
+    return _published(spark, warehouse_root, learned_labels=labels, label_quality=quality_row)["learned_labels"]
 
 
 # streams --------------------------------------------------------------------
@@ -397,9 +416,9 @@ def export_stream_load(spark, data_dir, state_root: str | None = None) -> DataFr
 
 
 def cleanse_values(spark, data_dir) -> DataFrame:
-    """Kept and rejected cells per landed table and column, over every landed row."""
+    """Every landed row with typed columns; a cell that can't be read as its type is NULL."""
     configure(spark)
-    return cleanse_report({name: read_table(spark, data_dir, name) for name in SECTION_TABLES})
+    return cleanse_all({name: read_table(spark, data_dir, name) for name in SECTION_TABLES})
 
 
 def _newest_file_model(spark, data_dir) -> Model:
