@@ -184,6 +184,21 @@ def test_recurring_lines_go_and_others_stay(spark):
     assert found[90].text is None and found[90].n_lines == 0 and found[91].text == ""
 
 
+@pytest.mark.parametrize(("shared", "own"), [(20, 20), (60, 15), (100, 5)])
+def test_lines_of_a_site_go_from_pages_that_are_mostly_shared(spark, shared, own):
+    def line(seed):
+        return " ".join(words(seed, 5))
+
+    menu = [line(1000 + k) for k in range(shared)]
+    pages = [[*menu[: shared // 2], *[line(5000 + 100 * k + n) for n in range(own)], *menu[shared // 2 :]] for k in range(40)]
+    copied = [line(20000 + k) for k in range(30)]
+    copies = [[*copied[:k], line(30000 + k), *copied[k + 1 :]] for k in range(20)]
+    docs = spark.createDataFrame([(k, "\n".join(text)) for k, text in enumerate(pages + copies)], "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.without_recurring_lines(docs).collect()}
+    assert all(found[k].text.split("\n") == page[shared // 2 : shared // 2 + own] for k, page in enumerate(pages))
+    assert all(found[40 + k].n_dropped == 0 for k in range(20))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")
