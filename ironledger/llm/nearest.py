@@ -4,7 +4,8 @@ Vectors are dealt out to shards, and each shard gets a vantage-point tree. One
 more coordinate gives all vectors of a shard the same length, so that the
 nearest vector by distance is the one with the largest inner product. A subtree
 is left when the triangle inequality, relaxed by a tunable factor, says that it
-holds nothing nearer than what was found; factor one restores exact search.
+holds nothing nearer than what was found; factor one restores exact search. The
+relaxation is measured in inner products, which one long vector doesn't change.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ _LEAF = 200
 
 
 class VantagePointTree:
-    """A tree over points; each inner node splits them by distance to one of them."""
+    """A tree over vectors made equally long; each inner node splits them by distance to one of them."""
 
-    def __init__(self, points: np.ndarray):
-        self.points = points
+    def __init__(self, vectors: np.ndarray):
+        squares = (vectors**2).sum(axis=1)
+        self.lengths, self.longest = np.sqrt(squares), squares.max()
+        self.points = points = np.column_stack([vectors, np.sqrt(self.longest - squares)])
         self.nodes: list[tuple] = []
         waiting = [(np.arange(len(points)), -1)]
         random = np.random.default_rng(11)
@@ -47,8 +50,19 @@ class VantagePointTree:
             self.nodes.append((parent, None, vantage, [(distance[p].min(), distance[p].max()) for p in parts]))
             waiting += [(members[p], (node, side)) for side, p in enumerate(parts)]
 
+    def _reach(self, squares: np.ndarray, best: np.ndarray, found: np.ndarray, factor: float) -> np.ndarray:
+        """How near a subtree must come to queries of these squared lengths, given their last results so far."""
+        if factor == 1:
+            return np.sqrt(best)
+        # Twice what the inner product lacks to that of a parallel vector; for equal lengths, the squared distance.
+        lacking = 2 * np.sqrt(squares) * self.lengths[found] - (squares + self.longest - best)
+        relaxed = best - (1 - factor**-2) * np.maximum(0, lacking)
+        return np.where(found < 0, np.inf, np.sqrt(np.maximum(0, relaxed)))
+
     def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest points of each query found, and their squared distances; -1 where there are fewer."""
+        queries = np.column_stack([queries, np.zeros(len(queries))])
+        squares = (queries**2).sum(axis=1)
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), -1)
         bounds = {-1: np.zeros(len(queries))}
@@ -65,7 +79,7 @@ class VantagePointTree:
         first = np.argmin([bound for bound, _ in leaves], axis=0)
         for nearest in (True, False):
             for n, (bound, members) in enumerate(leaves):
-                wanted = first == n if nearest else (first != n) & (factor * bound <= np.sqrt(best[:, -1]))
+                wanted = first == n if nearest else (first != n) & (bound <= self._reach(squares, best[:, -1], found[:, -1], factor))
                 asked = np.flatnonzero(wanted)
                 if len(asked):
                     points, own = self.points[members], queries[asked]
@@ -94,9 +108,7 @@ def _search(k: int, factor: float):
         if not len(queries) or not len(held):
             return schema.empty_table()
         asked, points = _matrix(queries.column("vector")), _matrix(held.column("vector"))
-        lengths = (points**2).sum(axis=1)
-        tree = VantagePointTree(np.column_stack([points, np.sqrt(lengths.max() - lengths)]))
-        found, _ = tree.search(np.column_stack([asked, np.zeros(len(asked))]), k + 1, factor)
+        found, _ = VantagePointTree(points).search(asked, k + 1, factor)
         row, place = np.nonzero(found >= 0)
         at = found[row, place]
         return pa.table([
