@@ -23,7 +23,10 @@ _NAMES = str.split
 VOID = frozenset(_NAMES("area base br col embed hr img input link meta param source track wbr"))
 RAW = frozenset(_NAMES("script style textarea title xmp iframe noembed noframes"))
 HIDDEN = frozenset(_NAMES(
-    "head title script style template noscript iframe noembed noframes object svg math canvas audio video datalist select textarea"))
+    "head title script style template noscript iframe noembed noframes object canvas audio video datalist"))
+# What drawings and formulas hold besides what they show.
+UNDRAWN = frozenset(_NAMES("desc metadata defs symbol annotation annotation-xml"))
+PREFORMATTED = frozenset(_NAMES("pre textarea"))
 # Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = frozenset(_NAMES("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr"))
 BLOCKS = SPACED | frozenset(_NAMES(
@@ -37,6 +40,7 @@ CLOSES = {
     **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), frozenset(_NAMES("tr table")))),
     "tr": (frozenset(["tr"]), frozenset(["table"])),
     **dict.fromkeys(_ROW_GROUPS, (_ROW_GROUPS, frozenset(["table"]))),
+    **dict.fromkeys(("option", "optgroup"), (frozenset(["option"]), frozenset(_NAMES("select datalist optgroup")))),
     "body": (frozenset(["head"]), frozenset(["body"])),
     **dict.fromkeys(BLOCKS - frozenset(_NAMES("li dt dd tr body html")),
                     (frozenset(["p"]), frozenset(_NAMES("td th table button body article section div li blockquote")))),
@@ -44,17 +48,31 @@ CLOSES = {
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.DOTALL)
-UNSEEN = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*?)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
 class Element:
     """An element with its children, which are elements and strings."""
 
-    __slots__ = ("name", "attributes", "children")
+    __slots__ = ("name", "attributes", "children", "drawn")
 
-    def __init__(self, name: str, attributes: str = ""):
-        self.name, self.attributes, self.children = name, attributes, []
+    def __init__(self, name: str, attributes: str = "", parent: Element | None = None):
+        self.name, self.children = name, []
+        self.attributes: dict[str, str] = {}
+        for key, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+            self.attributes.setdefault(key.lower(), html.unescape("".join(values)))
+        # Whether it belongs to a drawing or a formula.
+        self.drawn = name in ("svg", "math") or parent is not None and parent.drawn and parent.name != "foreignobject"
+
+    def unseen(self) -> bool:
+        """Whether the element is never shown."""
+        return (self.name in HIDDEN or self.drawn and self.name in UNDRAWN
+                or "hidden" in self.attributes or UNSEEN.search(self.attributes.get("style", "")) is not None)
+
+    def own_line(self) -> bool:
+        """Whether the element starts a new line."""
+        return self.name in BLOCKS or self.name == "option" or self.drawn and self.name == "text"
 
 
 def parsed(page: str) -> Element:
@@ -84,8 +102,10 @@ def parsed(page: str) -> Element:
                     break
                 if path[depth].name in limits:
                     break
-            element = Element(name, attributes)
+            element = Element(name, attributes, path[-1])
             path[-1].children.append(element)
+            if element.drawn and attributes.endswith("/"):
+                continue
             if name in RAW:
                 close = re.compile(rf"</{re.escape(name)}[^>]*>|\Z", re.IGNORECASE).search(page, at)
                 element.children.append(page[at : close.start()])
@@ -161,19 +181,21 @@ def visible_text(page: str | None) -> str:
     while steps:
         step, node = steps.pop()
         if isinstance(node, str):
+            if preformatted:
+                node = node.replace("\r\n", "\n").replace("\r", "\n")
             text = html.unescape(node).replace("\0", "")
             if preformatted:
                 for k, line in enumerate(text.split("\n")):
                     if k:
                         out.breaks += 1
-                    if line.strip():
-                        out.write(line.rstrip())
+                    if line:
+                        out.write(line)
             else:
                 out.flow(text)
             continue
         name = node.name
         if step == "open":
-            if name in HIDDEN or node.attributes and UNSEEN.search(node.attributes):
+            if node.unseen():
                 continue
             if name == "br":
                 out.end_line(min(2, out.breaks + 1))
@@ -189,10 +211,10 @@ def visible_text(page: str | None) -> str:
             elif name in ("td", "th") and outer:
                 outer.append((out, rows))
                 out, rows = Page(), []
-            elif name in BLOCKS:
+            elif node.own_line():
                 out.end_line(2 if name in SPACED and not (lists and name in ("ul", "ol")) else 1)
             if name in ("ul", "ol", "menu"):
-                start = re.search(r"start\s*=\s*[\"']?(\d{1,9})", node.attributes)
+                start = re.match(r"\s*(\d{1,9})", node.attributes.get("start", ""))
                 lists.append(int(start[1]) if start else 1) if name == "ol" else lists.append(None)
             elif name == "li":
                 mark = "- "
@@ -203,7 +225,7 @@ def visible_text(page: str | None) -> str:
                 out.mark = mark
             elif name in ("dd", "blockquote"):
                 out.indent.append("  ")
-            if name == "pre":
+            if name in PREFORMATTED:
                 preformatted += 1
                 if node.children and isinstance(node.children[0], str):
                     node.children[0] = re.sub(r"\A\r?\n", "", node.children[0])
@@ -223,14 +245,14 @@ def visible_text(page: str | None) -> str:
                 out.write(line)
                 out.end_line(1)
             out.end_line(2)
-        elif name in BLOCKS:
+        elif node.own_line():
             out.end_line(2 if name in SPACED and not (len(lists) > 1 and name in ("ul", "ol")) else 1)
         if name in ("ul", "ol", "menu"):
             lists.pop()
         elif name in ("li", "dd", "blockquote"):
             out.indent.pop()
             out.mark = ""
-        preformatted -= name == "pre"
+        preformatted -= name in PREFORMATTED
     return out.text()
 
 

@@ -29,6 +29,24 @@ def test_visible_text_keeps_the_layout():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_attributes_hide_only_by_name_or_style():
+    page = """<p class="nav hidden md:block">a<p title='The hidden cost'>b<p style="backface-visibility: hidden">c
+        <p HIDDEN>no<p hidden="">no<p style='color: red; display:none'>no<p>d"""
+    assert visible_text(page) == "a\n\nb\n\nc\n\nd"
+
+
+def test_text_of_formulas_drawings_and_forms_is_kept():
+    page = """<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>.
+        <svg><title>no</title><defs/><text>North</text><text>South</text></svg>
+        <select><option>One<option>Two</select><textarea>\nfirst\n  second</textarea>"""
+    assert visible_text(page) == "So x=2.\nNorth\nSouth\nOne\nTwo\nfirst\n  second"
+
+
+def test_preformatted_text_keeps_its_spaces():
+    page = "<pre>\n<span>def</span> <span>f</span>():\r\n    <span>return</span>  1\n</pre>end"
+    assert visible_text(page) == "def f():\n    return  1\n\nend"
+
+
 def test_long_vectors_do_not_hide_the_nearest():
     random = np.random.default_rng(4)
     centres = random.normal(size=(100, 32))
