@@ -3,7 +3,8 @@
 Equal texts form one group that is never split. The groups are put in the order
 of their text's hash and cut into contiguous shards so that the largest shard is
 as small as possible: the smallest feasible capacity is found by binary search,
-and each capacity is tried greedily.
+and each capacity is tried greedily. Groups larger than an even share get shards
+of their own first, so that they don't set the capacity of the others.
 
 The driver never sees all groups. It works on sums over ranges of hashes and
 asks for finer ranges only where a cut may fall, until those hold single groups.
@@ -102,13 +103,25 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     return [cells[k].start for k in greedy_cuts(sizes, smallest_capacity(sizes, shards))] if cells else []
 
 
+def set_apart(largest: list[tuple[int, int]], total: int, shards: int) -> list[int]:
+    """Keys of the groups that exceed an even share of what is left; takes keys and sizes, the largest first."""
+    apart: list[int] = []
+    for key, size in largest:
+        left = shards - len(apart)
+        if left == 1 or size * left <= total:
+            break
+        apart.append(key)
+        total -= size
+    return apart
+
+
 def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Deal documents into ``shards`` shards, the largest as small as possible.
 
     ``docs`` has doc_id and text; other columns are ignored. A document's size
     is the bytes of its text in UTF-8 plus one; a null text has none. Equal
-    texts, and all null texts, stay together, so one text with very many copies
-    can make its shard larger than the others.
+    texts, and all null texts, stay together. A text whose copies exceed an even
+    share has a shard to itself, one of the last, and the others share the rest.
 
     Returns one row per row of ``docs``: doc_id, size, text_crc32, shard (from
     0) and slot, the document's gapless place in its shard.
@@ -121,9 +134,13 @@ def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.shiftrightunsigned(F.xxhash64(text), 2).alias("key"),
     ), "sized")
     groups = materialize(rows.groupBy("key").agg(F.sum("size").alias("size")), "groups")
+    largest = [(r["key"], r["size"]) for r in groups.orderBy(F.desc("size"), "key").limit(shards).collect()]
+    apart = set_apart(largest, groups.agg(F.sum("size")).first()[0] or 0, shards)
     shard = F.lit(0)
-    for start in shard_starts(groups, shards):
+    for start in shard_starts(groups.filter(~F.col("key").isin(apart)), shards - len(apart)):
         shard = shard + (F.col("key") >= start).cast("int")
+    for n, key in enumerate(apart, 1):
+        shard = F.when(F.col("key") == key, shards - n).otherwise(shard)
     placed = numbered(rows.withColumn("shard", shard), "shard", ["doc_id", "key"], "slot")
     return placed.select("doc_id", "size", "text_crc32", "shard", "slot")
 

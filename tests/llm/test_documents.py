@@ -111,6 +111,13 @@ def test_shards_keep_equal_texts_together(docs, rows):
     assert len({r.shard for r in found if r.text_crc32 == zlib.crc32(b"one")}) == 1
 
 
+def test_a_text_with_many_copies_leaves_no_shard_empty(spark):
+    texts = ["c" * 99] * 200 + [f"{k:099}" for k in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = sorted(r["count"] for r in sharding.sharded(docs, 8).groupBy("shard").count().collect())
+    assert len(held) == 8 and held[-1] == 200 and held[0] >= 50 and held[-2] <= 60
+
+
 def test_smallest_capacity_is_the_least_that_fits():
     sizes = [random.Random(k).randrange(1, 50) for k in range(30)]
     best = sharding.smallest_capacity(sizes, 4)
