@@ -10,10 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ironledger.functions.cleanse import cleanse_all
 from ironledger.operators import merge as merge_ops
-from ironledger.plans import dashboard, insights, pipeline, quality, views
+from ironledger.operators.intervals import containing_intervals
+from ironledger.plans import changes, dashboard, insights, pipeline, quality, refresh, training, views
 from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.plans.warehouse import Warehouse
 from ironledger.session import configure, scratch_path, shared_dir
@@ -210,9 +212,41 @@ def personal_record_timeline(spark, data_dir) -> DataFrame:
     return views.personal_record_timeline(stored(spark, data_dir).daily_exercise)
 
 
+def recovered_session_links(spark, data_dir) -> DataFrame:
+    """The session of each exercise log that lost its link, where exactly one was under way at the time."""
+    m = stored(spark, data_dir)
+    logs = m.exercise_logs.filter("session_id is null").select(
+        "athlete_id", F.col("id").alias("exercise_log_id"), "workout_date", "log_time")
+    sessions = m.sessions.select("athlete_id", F.col("id").alias("session_id"), "starttime", "endtime")
+    return containing_intervals(logs, sessions, ["athlete_id"], "log_time", "starttime", "endtime", "session_id")
+
+
+def suspect_sets(spark, data_dir, factor=2) -> DataFrame:
+    return training.suspect_sets(stored(spark, data_dir).wide_sets, factor)
+
+
+def training_load_ratio(spark, data_dir) -> DataFrame:
+    return training.training_load_ratio(stored(spark, data_dir).wide_sets)
+
+
+def goal_progress(spark, data_dir) -> DataFrame:
+    m = stored(spark, data_dir)
+    return training.goal_progress(m.records, m.daily_full)
+
+
+def dashboard_refresh(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    """Compute and publish every dashboard view of the loaded tables."""
+    warehouse = Warehouse(spark, warehouse_root or scratch_path(spark, "dashboard"))
+    return refresh.refresh_dashboard(stored(spark, data_dir), warehouse)
+
+
 # quality --------------------------------------------------------------------
 
 
+def record_units(spark, data_dir) -> DataFrame:
+    m = stored(spark, data_dir)
+    return quality.record_units(m.athletes, m.sets, m.exercise_logs)
+
 
 def table_counts(spark, data_dir) -> DataFrame:
     m = stored(spark, data_dir)
@@ -326,6 +360,11 @@ def section_records(spark, data_dir) -> DataFrame:
     return exports.section_records(exports.export_sections(export_files(spark, data_dir)))
 
 
+def export_changes(spark, data_dir) -> DataFrame:
+    configure(spark)
+    return changes.export_changes(export_files(spark, data_dir), read_lookups(spark, data_dir))
+
+
 def landed_history_build(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
     m = model(spark, data_dir)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "landed-history"))

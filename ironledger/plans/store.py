@@ -9,6 +9,7 @@ time), so new or changed files lead to a new build, never a stale read.
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.plans.warehouse import Warehouse
 from ironledger.session import configure, shared_dir
-from ironledger.sources.landed import LOOKUP_TABLES, SECTION_TABLES, landed_snapshot, read_lookups
+from ironledger.sources.landed import (
+    ATHLETE_SCOPE,
+    LOOKUP_TABLES,
+    SECTION_TABLES,
+    Landed,
+    Lookups,
+    landed_snapshot,
+    read_lookups,
+)
 
 STORED_EXTRAS = ("orphan_set_rows", "athletes")
 
@@ -90,14 +99,25 @@ def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 class StoredModel(Model):
-    """A model whose typed tables come from the store; views are derived lazily."""
+    """A model whose typed tables come from the store; views are derived lazily.
+
+    The landed tables and lookups are only opened by reports that ask for them.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        self._source = spark, data_dir
+        self.stored_map, self.scope = None, ATHLETE_SCOPE
         tables = stored_tables(spark, data_dir)
-        landed = landed_snapshot(spark, data_dir)
-        super().__init__(landed, read_lookups(spark, data_dir))
         for name in TYPED_TABLES:
             self.__dict__[name] = tables[name]
         self.__dict__["orphans"] = tables["orphan_set_rows"]
         self.__dict__["athletes"] = tables["athletes"]
         self.__dict__["clean_sets"] = tables["sets"].filter(F.col("source") == "set_log")
+
+    @cached_property
+    def landed(self) -> Landed:
+        return landed_snapshot(*self._source)
+
+    @cached_property
+    def lookups(self) -> Lookups:
+        return read_lookups(*self._source)

@@ -194,7 +194,8 @@ def strength_score(daily_full: DataFrame, date_bw: DataFrame) -> DataFrame:
     """Daily best estimated 1RM over the nearest bodyweight, to 3 places."""
     d = daily_full.filter(F.col("best_1rm").isNotNull())
     j = d.join(date_bw, [*A, "workout_date"], "inner")
-    score = F.try_divide(F.col("_best_num"), F.col("bodyweight_lbs") * F.lit(30))
+    # Narrowed so that the quotient keeps 16 places; with fewer it would be rounded twice.
+    score = F.try_divide(F.col("_best_num").cast("decimal(22,4)"), F.col("bodyweight_lbs") * F.lit(30))
     return j.select(*A, "eid", "canonical_name", "workout_date", "best_1rm", "bodyweight_lbs",
                     round_dec(score, 3, "decimal(10,3)").alias("strength_score"))
 
