@@ -16,6 +16,7 @@ from ironledger.functions.cleanse import cleanse_all
 from ironledger.operators import merge as merge_ops
 from ironledger.operators.intervals import containing_intervals
 from ironledger.plans import changes, dashboard, insights, pipeline, quality, refresh, training, views
+from ironledger.plans.buckets import BucketedTables
 from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.plans.warehouse import Warehouse
 from ironledger.session import configure, scratch_path, shared_dir
@@ -373,15 +374,17 @@ def landed_history_build(spark, data_dir, warehouse_root: str | None = None) ->
 
 def full_refresh_load(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
     configure(spark)
-    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "full-refresh"))
-    return pipeline.full_refresh_load(spark, export_files(spark, data_dir), read_lookups(spark, data_dir), wh)
+    state = BucketedTables(spark, warehouse_root or scratch_path(spark, "full-refresh"))
+    return pipeline.full_refresh_load(spark, export_files(spark, data_dir), read_lookups(spark, data_dir), state)
 
 
 def incremental_upsert_load(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    """Merge the export files into the stored tables, which start as the landed history."""
     m = stored(spark, data_dir)
-    target = pipeline.model_tables(m)
-    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "incremental"))
-    return pipeline.incremental_upsert_load(spark, target, export_files(spark, data_dir), m.lookups, wh)
+    state = BucketedTables(spark, warehouse_root or scratch_path(spark, "incremental"))
+    if not state.latest_version():
+        pipeline.store_tables(pipeline.model_tables(m), state)
+    return pipeline.incremental_upsert_load(export_files(spark, data_dir), m.lookups, state)
 
 
 # insights -------------------------------------------------------------------

@@ -78,53 +78,46 @@ def normalise_set_type(raw: Column) -> Column:
     return F.when(s.isin(*SET_TYPES), s).otherwise(F.lit("default"))
 
 
-def _typed_set_rows(landed: Landed, logs: DataFrame) -> DataFrame:
-    """Set rows with a parent id, flagged by whether that parent log was built.
+def _parent_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("exercise_log_id", int_kind(F.col("exercise_log_id"))).filter("exercise_log_id is not null")
 
-    Rows landed twice (same athlete, export and row number) are kept once.
-    They fall into the same parent partition and sort next to each other, so
-    the copy check shares the shuffle and sort that number the sets.
+
+def _parents(landed: Landed, logs: DataFrame) -> DataFrame:
+    return logs.select(*landed.scope, F.col("id").alias("exercise_log_id"))
+
+
+def clean_set_logs(landed: Landed, logs: DataFrame) -> DataFrame:
+    """Set rows of built logs, numbered per log by set index then file order.
+
+    Rows landed twice (same athlete, export and row number) are kept once. They
+    fall into the same log and sort next to each other, so the copy check shares
+    the shuffle and sort that number the sets.
     """
     scope = list(landed.scope)
-    rows = landed.rows("set_log_rows").select(
-        *scope,
+    keys = [*scope, "exercise_log_id"]
+    rows = _parent_id(landed.rows("set_log_rows")).select(
+        *keys,
         *([] if "export_id" in scope else ["export_id"]),
         "row_no",
-        int_kind(F.col("exercise_log_id")).alias("exercise_log_id"),
         int_kind(F.col("set_index"), "int").alias("set_index"),
         dec_kind(F.col("weight_lbs")).alias("weight_lbs"),
         int_kind(F.col("reps"), "int").alias("reps"),
         normalise_set_type(F.col("set_type")).alias("set_type"),
         epoch_kind(F.col("log_time")).alias("set_time"),
-    ).filter(F.col("exercise_log_id").isNotNull())
-    parents = logs.select(*scope, F.col("id").alias("exercise_log_id"), F.lit(True).alias("_has_log"))
-    rows = rows.join(parents, [*scope, "exercise_log_id"], "left")
-    w = Window.partitionBy(*scope, "exercise_log_id").orderBy(
-        F.coalesce(F.col("set_index"), F.lit(0)), F.col("row_no"), F.col("export_id")
-    )
-    prev = F.lag(F.struct("export_id", "row_no")).over(w)
-    return rows.withColumn("_copy", F.coalesce(prev == F.struct("export_id", "row_no"), F.lit(False))).filter(
-        ~F.col("_copy")
-    ).drop("_copy")
-
-
-def clean_set_logs(landed: Landed, logs: DataFrame) -> DataFrame:
-    """Set rows of built logs, numbered per log by set index then file order."""
-    scope = list(landed.scope)
-    rows = _typed_set_rows(landed, logs).filter(F.col("_has_log"))
-    w = Window.partitionBy(*scope, "exercise_log_id").orderBy(
-        F.coalesce(F.col("set_index"), F.lit(0)), F.col("row_no"), F.col("export_id")
-    )
-    rows = rows.withColumn("set_seq", F.row_number().over(w).cast("int"))
-    return rows.select(*scope, *SET_COLUMNS[:-1], F.lit("set_log").alias("source"))
+    ).join(_parents(landed, logs), keys, "left_semi")
+    w = Window.partitionBy(*keys).orderBy(F.coalesce(F.col("set_index"), F.lit(0)), F.col("row_no"), F.col("export_id"))
+    place = F.struct("export_id", "row_no")
+    rows = rows.withColumn("_copy", F.coalesce(F.lag(place).over(w) == place, F.lit(False))).filter(~F.col("_copy"))
+    return rows.withColumn("set_seq", F.row_number().over(w).cast("int")).select(
+        *scope, *SET_COLUMNS[:-1], F.lit("set_log").alias("source"))
 
 
 def orphan_set_rows(landed: Landed, logs: DataFrame) -> DataFrame:
     """Set rows whose parent log id is not a built log of the same athlete."""
-    scope = list(landed.scope)
-    rows = _typed_set_rows(landed, logs).filter(F.col("_has_log").isNull())
-    cols = list(dict.fromkeys([*scope, "athlete_id", "export_id", "row_no", "exercise_log_id"]))
-    return rows.select(*cols, F.lit("parent log not built").alias("reason"))
+    keys = [*landed.scope, "exercise_log_id"]
+    cols = list(dict.fromkeys([*landed.scope, "athlete_id", "export_id", "row_no", "exercise_log_id"]))
+    rows = _parent_id(landed.rows("set_log_rows")).select(*cols).join(_parents(landed, logs), keys, "left_anti")
+    return rows.distinct().select(*cols, F.lit("parent log not built").alias("reason"))
 
 
 def with_set_metrics(sets: DataFrame) -> DataFrame:
@@ -144,7 +137,8 @@ def unify_sets(landed: Landed, logs: DataFrame, clean: DataFrame | None = None)
     scope = list(landed.scope)
     if clean is None:
         clean = clean_set_logs(landed, logs)
-    with_rows = clean.select(*scope, F.col("exercise_log_id").alias("id")).distinct()
+    # A log has clean sets if any set row names it, so the sets themselves needn't be built for this.
+    with_rows = _parent_id(landed.rows("set_log_rows")).select(*scope, F.col("exercise_log_id").alias("id")).distinct()
     text_only = logs.join(with_rows, [*scope, "id"], "left_anti")
     parsed = expand_packed_sets(text_only, tuple(scope))
     return with_set_metrics(clean.unionByName(parsed))

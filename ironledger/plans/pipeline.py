@@ -11,6 +11,8 @@ Athletes are gated before publishing: one that fails keeps its previous rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ironledger.operators import merge
 from ironledger.operators.labels import enrich_exercises, merge_muscle_map
 from ironledger.operators.sets import SET_COLUMNS
 from ironledger.plans import quality
+from ironledger.plans.buckets import BucketedTables
 from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.plans.warehouse import Warehouse
 from ironledger.sources.exports import FILE_KEY, export_sections, records_to_landed, section_records
@@ -39,6 +42,11 @@ TABLE_KEYS = {
 }
 
 
+# Every table after those it is built from, so that each is computed once.
+LOAD_ORDER = ("settings", "sessions", "exercise_logs", "records", "bodyweight", "notes", "custom_exercises",
+              "exercise_muscle_map", "exercises", "sets")
+
+
 def model_tables(m: Model) -> dict[str, DataFrame]:
     return {name: m.table(name) for name in TYPED_TABLES}
 
@@ -78,19 +86,6 @@ def gates(athletes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return quality.quality_gates(counts, check)
 
 
-def publish_gated(new: dict[str, DataFrame], previous: dict[str, DataFrame] | None,
-                  passing: DataFrame, present: DataFrame) -> dict[str, DataFrame]:
-    """Passing athletes take their new rows; every other athlete keeps its previous rows."""
-    out = {}
-    for name, df in new.items():
-        fresh = df.join(passing, A, "left_semi")
-        if previous is not None and name in previous:
-            kept = previous[name].join(passing, A, "left_anti")
-            fresh = fresh.unionByName(kept.select(*df.columns))
-        out[name] = fresh
-    return out
-
-
 def landed_history_build(spark: SparkSession, landed: Landed, lookups: Lookups,
                          warehouse: Warehouse) -> tuple[int, DataFrame]:
     """Build the ten tables from landed snapshots, write them with the orphan
@@ -109,26 +104,34 @@ def landed_history_build(spark: SparkSession, landed: Landed, lookups: Lookups,
     return version, quality.table_counts(athletes, stored, TYPED_TABLES)
 
 
-def full_refresh_load(spark: SparkSession, files: DataFrame, lookups: Lookups,
-                      warehouse: Warehouse) -> DataFrame:
-    """Load each athlete's newest export file end to end and report per athlete."""
+def full_refresh_load(spark: SparkSession, files: DataFrame, lookups: Lookups, state: BucketedTables) -> DataFrame:
+    """Load each athlete's newest export file end to end and report per athlete.
+
+    Every table is written once, in the buckets of the loaded athletes; the label
+    map of earlier loads is kept.
+    """
     chosen = newest_files(files)
     landed = landed_from_files(chosen, stage=True)
-    previous = warehouse.tables()
-    stored_map = previous["exercise_muscle_map"] if previous else None
-    m = Model(landed, lookups, stored_map=stored_map)
-    built = staged_tables(spark, m)
     athletes = landed.athletes
-    gate = gates(athletes, built)
-    passing = gate.filter("ok").select(*A)
+    change = state.begin(state.buckets_of(athletes))
+    previous = state.tables(change.buckets) or {}
+    stored_map = previous["exercise_muscle_map"].join(athletes, A, "left_semi") if previous else None
+    m = Model(landed, lookups, stored_map=stored_map)
+    m.base_exercises = materialize(m.base_exercises, "base-exercises")
+    for name in LOAD_ORDER:
+        setattr(m, name, change.write(name, m.table(name)))
+    built = model_tables(m)
+    gate = materialize(gates(athletes, built), "gates")
     counts = quality.wide_counts(athletes, built)
     span = quality.date_span(athletes, built["exercise_logs"])
     export_ids = chosen.groupBy(*A).agg(F.max("export_id").alias("export_id"))
-    report = counts.join(span, A).join(gate, A).join(export_ids, A).select(
-        *A, "export_id", *quality.COUNTED_TABLES, "first_workout", "last_workout", "ok", "problems")
-    tables = publish_gated(built, previous, passing, athletes)
-    version = warehouse.publish({**tables, "load_report": report}, tag="full_refresh_load")
-    return warehouse.tables(version)["load_report"]
+    report = change.write("load_report", counts.join(span, A).join(gate, A).join(export_ids, A).select(
+        *A, "export_id", *quality.COUNTED_TABLES, "first_workout", "last_workout", "ok", "problems"))
+    for name, rows in previous.items():
+        change.write(name, rows.join(athletes, A, "left_anti"))
+    change.take_back(gate.filter("not ok").select(*A), LOAD_ORDER)
+    change.commit("full_refresh_load")
+    return report
 
 
 def _file_build(files: DataFrame, lookups: Lookups) -> Model:
@@ -176,23 +179,26 @@ def _classify(base: DataFrame, lookups: Lookups) -> DataFrame:
     return classify_exercises(base, lookups.rules)
 
 
-def incremental_upsert_load(spark: SparkSession, target: dict[str, DataFrame], files: DataFrame,
-                            lookups: Lookups, warehouse: Warehouse) -> DataFrame:
-    """Merge all export files into the target tables, gate, publish, count."""
-    merged = merge_files(target, files, lookups)
-    merged = staged_tables_dict(spark, merged)
-    athletes = target["sessions"].select(*A).unionByName(files.select(*A))
+def incremental_upsert_load(files: DataFrame, lookups: Lookups, state: BucketedTables) -> DataFrame:
+    """Merge all export files into the stored tables, gate the athletes they touch, publish, count.
+
+    Only the buckets of these athletes are read and written.
+    """
+    touched = files.select(*A).distinct()
+    change = state.begin(state.buckets_of(touched))
+    merged = merge_files(state.tables(change.buckets), files, lookups)
+    merged = {name: change.write(name, df) for name, df in merged.items()}
+    failing = materialize(gates(touched, merged).filter("not ok").select(*A), "failing")
+    change.take_back(failing, TYPED_TABLES)
+    change.commit("incremental_upsert_load")
+    stored = state.tables()
+    athletes = reduce(DataFrame.unionByName, [touched, *[stored[name].select(*A) for name in TYPED_TABLES]]).distinct()
+    return quality.table_counts(athletes, stored, TYPED_TABLES)
+
+
+def store_tables(tables: dict[str, DataFrame], state: BucketedTables) -> None:
+    """Publish whole tables as the first version that later batches are merged into."""
+    change = state.begin(set(range(state.buckets)))
     for name in TYPED_TABLES:
-        athletes = athletes.unionByName(target[name].select(*A))
-    athletes = athletes.distinct()
-    gate = gates(athletes, merged)
-    passing = gate.filter("ok").select(*A)
-    tables = publish_gated(merged, target, passing, athletes)
-    version = warehouse.publish(tables, tag="incremental_upsert_load")
-    return quality.table_counts(athletes, warehouse.tables(version), TYPED_TABLES)
-
-
-def staged_tables_dict(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each table once to a scratch folder and read it back."""
-    v = Warehouse(spark, scratch_path(spark, "staging")).begin()
-    return {name: v.write(name, df) for name, df in tables.items()}
+        change.write(name, tables[name])
+    change.commit("initial")

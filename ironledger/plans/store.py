@@ -30,7 +30,7 @@ from ironledger.sources.landed import (
 STORED_EXTRAS = ("orphan_set_rows", "athletes")
 
 # Part of the store's key: raise it when the typed tables change, so that old stores are not read.
-BUILD_VERSION = b"2"
+BUILD_VERSION = b"3"
 
 _OPEN: dict = {}
 
@@ -64,7 +64,6 @@ BUILD_ORDER = (
     ("base_exercises", "base_exercises"),
     ("exercise_muscle_map", "exercise_muscle_map"),
     ("exercises", "exercises"),
-    ("clean_sets", "clean_set_rows"),
     ("sets", "sets"),
     ("orphans", "orphan_set_rows"),
 )
@@ -74,6 +73,7 @@ def build_model_tables(m: Model, version) -> None:
     """Write a model's tables in dependency order, swapping in the stored copies."""
     for attr, name in BUILD_ORDER:
         m.__dict__[attr] = version.write(name, m.table(attr))
+    m.__dict__["clean_sets"] = m.sets.filter(F.col("source") == "set_log")
 
 
 def build_store(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironledger.plans import views
-from ironledger.plans.model import TYPED_TABLES, Model
-from ironledger.plans.pipeline import landed_from_files, merge_files, model_tables
+from ironledger.plans.buckets import BucketedTables
+from ironledger.plans.model import Model
+from ironledger.plans.pipeline import gates, landed_from_files, merge_files, model_tables
 from ironledger.plans.warehouse import Warehouse
 from ironledger.sources.landed import Landed, Lookups, keep_last, latest_export, restrict
 
@@ -85,28 +86,34 @@ def _empty_tables(files: DataFrame, lookups: Lookups) -> dict[str, DataFrame]:
     return model_tables(Model(landed_from_files(files.limit(0)), lookups))
 
 
-def export_merge_batch(spark: SparkSession, state: Warehouse, lookups: Lookups):
-    """The micro-batch handler for streamed export files."""
+def export_merge_batch(spark: SparkSession, state: BucketedTables, lookups: Lookups):
+    """The micro-batch handler for streamed export files.
+
+    A batch reads and writes only the buckets of its athletes. Those that fail the
+    quality gates are reported in ``gate_results``; their merged rows stay.
+    """
+    file_key = ["athlete_id", "export_id", "body_sha"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if state.has_tag(tag):
             return
-        prev = state.tables()
         files = batch.select("athlete_id", "export_id", "received_at", "body").withColumn(
             "body_sha", F.sha2(F.col("body"), 256))
         # A file equal in athlete, name and content to one already merged is skipped.
-        files = keep_last(files, ["athlete_id", "export_id", "body_sha"], order="received_at", descending=False)
-        if prev is None:
-            target = _empty_tables(batch, lookups)
-            seen = files.select("athlete_id", "export_id", "body_sha").limit(0)
-        else:
-            target = {name: prev[name] for name in TYPED_TABLES}
-            seen = prev["merged_files"]
-        fresh = files.join(seen, ["athlete_id", "export_id", "body_sha"], "left_anti")
+        files = keep_last(files, file_key, order="received_at", descending=False)
+        change = state.begin(state.buckets_of(files))
+        target = state.tables(change.buckets) or _empty_tables(batch, lookups)
+        seen = target.get("merged_files", files.select(*file_key).limit(0))
+        fresh = files.join(seen, file_key, "left_anti")
         merged = merge_files(target, fresh.drop("body_sha"), lookups, arrival_first=True)
-        merged["merged_files"] = seen.unionByName(fresh.select("athlete_id", "export_id", "body_sha"))
-        state.publish(merged, tag=tag)
+        merged = {name: change.write(name, df) for name, df in merged.items()}
+        change.write("merged_files", seen.unionByName(fresh.select(*file_key)))
+        athletes = fresh.select(*A).distinct()
+        change.write("gate_results", gates(athletes, merged))
+        if "gate_results" in target:
+            change.write("gate_results", target["gate_results"].join(athletes, A, "left_anti"))
+        change.commit(tag)
 
     return handle
 
@@ -115,6 +122,6 @@ def export_stream_load(spark: SparkSession, files_source: str, schema, lookups:
                        state_root: str, files_per_batch: int = 1) -> dict[str, DataFrame]:
     """Merge export files into stored tables as they arrive; returns the final tables."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files_source)
-    state = Warehouse(spark, f"{state_root}/state")
+    state = BucketedTables(spark, f"{state_root}/state")
     _run(stream, export_merge_batch(spark, state, lookups), f"{state_root}/_checkpoint")
     return state.tables()

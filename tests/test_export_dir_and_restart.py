@@ -4,7 +4,7 @@ import os
 
 from golden import GOLDEN_EXPORT
 from ironledger import jobs
-from ironledger.plans.warehouse import Warehouse
+from ironledger.plans.buckets import BucketedTables
 from ironledger.session import scratch_path
 from ironledger.sources.exports import export_sections, read_export_dir
 
@@ -24,7 +24,7 @@ def test_export_stream_resumes_without_merging_twice(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     root = scratch_path(spark, "t-export-stream")
     first = sorted(map(tuple, jobs.export_stream_load(spark, data_dir, root).collect()))
-    versions = Warehouse(spark, f"{root}/state").latest_version()
+    versions = BucketedTables(spark, f"{root}/state").latest_version()
     again = sorted(map(tuple, jobs.export_stream_load(spark, data_dir, root).collect()))
     assert again == first
-    assert Warehouse(spark, f"{root}/state").latest_version() == versions
+    assert BucketedTables(spark, f"{root}/state").latest_version() == versions

@@ -3,8 +3,8 @@
 import datetime as dt
 from golden import GOLDEN_EXPORT, files_frame, golden_files, lookups
 from ironledger.plans import pipeline, views
+from ironledger.plans.buckets import BucketedTables
 from ironledger.plans.model import Model
-from ironledger.plans.warehouse import Warehouse
 from ironledger.session import scratch_path
 from ironledger.streaming import loads
 
@@ -17,7 +17,7 @@ def snapshot(wh):
 
 
 def test_full_refresh_twice_is_idempotent(spark):
-    wh = Warehouse(spark, scratch_path(spark, "t-full"))
+    wh = BucketedTables(spark, scratch_path(spark, "t-full"))
     first = pipeline.full_refresh_load(spark, golden_files(spark), lookups(spark), wh).collect()
     s1 = snapshot(wh)
     second = pipeline.full_refresh_load(spark, golden_files(spark), lookups(spark), wh).collect()
@@ -28,7 +28,7 @@ def test_full_refresh_twice_is_idempotent(spark):
 
 
 def test_failing_athlete_keeps_previous_rows(spark):
-    wh = Warehouse(spark, scratch_path(spark, "t-gate"))
+    wh = BucketedTables(spark, scratch_path(spark, "t-gate"))
     pipeline.full_refresh_load(spark, golden_files(spark), lookups(spark), wh)
     before = snapshot(wh)
     # A later, made-up export of the same athlete with no sessions fails the gates.
@@ -40,7 +40,7 @@ def test_failing_athlete_keeps_previous_rows(spark):
 
 
 def test_incremental_merge_latest_file_wins_and_reapply_changes_nothing(spark):
-    wh = Warehouse(spark, scratch_path(spark, "t-inc"))
+    wh = BucketedTables(spark, scratch_path(spark, "t-inc"))
     pipeline.full_refresh_load(spark, golden_files(spark), lookups(spark), wh)
     target = wh.tables()
     # A made-up newer file: session 1 now lasts 2400 s, log 10 has new set rows.
@@ -59,6 +59,29 @@ def test_incremental_merge_latest_file_wins_and_reapply_changes_nothing(spark):
         assert sorted(map(tuple, again[name].collect()), key=str) == sorted(map(tuple, merged[name].collect()), key=str)
 
 
+def test_a_batch_touches_only_its_athletes_buckets(spark):
+    state = BucketedTables(spark, scratch_path(spark, "t-buckets"), buckets=4)
+    at = dt.datetime(2024, 1, 23)
+
+    def export(athlete, month, body=GOLDEN_EXPORT):
+        return (athlete, f"athlete_id={athlete}/export_2024-0{month}-01.csv", at, body)
+
+    pipeline.full_refresh_load(spark, files_frame(spark, [export(k, 1) for k in range(6)]), lookups(spark), state)
+    before, rows = state.listing(), snapshot(state)
+    # Made up: athlete 3 sends one more session.
+    more = GOLDEN_EXPORT.replace("3,7,0,0,1705917600", "3,7,0,0,1705917600\n9,7,60,0,1705917600")
+    found = pipeline.incremental_upsert_load(files_frame(spark, [export(3, 2, more)]), lookups(spark), state).collect()
+    assert {(r.athlete_id, r.row_count) for r in found if r.table_name == "sessions"} == {(k, 3 + (k == 3)) for k in range(6)}
+    own = state.buckets_of(spark.createDataFrame([(3,)], "athlete_id long"))
+
+    def others(listing):
+        return {(r.table_name, r.path) for r in listing if r.path and r.bucket not in own}
+
+    assert others(state.listing()) == others(before) != set()
+    assert not {r.path for r in before if r.path and r.bucket in own and r.table_name == "sessions"} & {r.path for r in state.listing()}
+    assert [r for r in snapshot(state)["sessions"] if r[0] != 3] == [r for r in rows["sessions"] if r[0] != 3]
+
+
 def test_stream_weekly_volume_equals_batch(spark, data_root):
     from ironledger import jobs
 
@@ -86,7 +109,7 @@ def test_stream_has_athletes_whose_logs_only_hold_packed_text(spark):
 
 
 def test_new_exercise_is_labelled_by_its_first_name(spark):
-    wh = Warehouse(spark, scratch_path(spark, "t-names"))
+    wh = BucketedTables(spark, scratch_path(spark, "t-names"))
     pipeline.full_refresh_load(spark, golden_files(spark), lookups(spark), wh)
 
     def export(month, name):
