@@ -94,16 +94,17 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = 5) -> DataFram
     recurring = _families(shared, own).groupBy("path", "family").count().groupBy("path").agg(
         F.count("*").alias("families"), F.sum("count").alias("texts"),
     ).filter((F.col("families") >= min_documents) & (3 * F.col("families") >= F.col("texts"))).select("path")
-    dropped = shared.join(recurring, "path", "left_semi").groupBy("row").agg(F.collect_set("line").alias("_dropped"))
+    dropped = shared.join(recurring, "path", "left_semi").groupBy("row").agg(F.collect_set("line").alias("dropped"))
     row = F.xxhash64(F.col("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    split = F.split("text", "\n")
-    kept = F.array_join(F.filter(split, lambda _, k: ~F.array_contains("_dropped", k)), "\n")
+    split = F.split("doc.text", "\n")
+    kept = F.array_join(F.filter(split, lambda _, k: ~F.array_contains("dropped", k)), "\n")
     others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(*others, row.alias("_row")).join(dropped.withColumnRenamed("row", "_row"), "_row", "left")
+    # The documents' own columns travel inside a struct, so their names can't clash with those here.
+    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("doc"), row.alias("row")).join(dropped, "row", "left")
     return joined.select(
-        *[F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(kept).alias(c) if c == "text" else F.col(c) for c in others],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
-        F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long").alias("n_dropped"))
+        *[F.when(F.col("dropped").isNull(), F.col(f"doc.`{c}`")).otherwise(kept).alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in others],
+        F.when(F.col("doc.text").isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
+        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"))
 
 
 def documents_without_boilerplate(spark, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 
 import numpy as np
@@ -26,6 +27,9 @@ from ironledger.session import materialize, ship_functions
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Runs of white space that the pattern's lookahead can't go back through are encoded apart.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 # Texts that the vocabulary encodes as one id of their own.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
@@ -33,6 +37,22 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 _PLACE = np.dtype([("length", np.int64), ("first", np.int64), ("sequence", np.int64), ("offset", np.int64)])
 
 
+def encoded(encoding, text: str, special_tokens: dict[str, int]) -> list[int]:
+    """The ids of a text of any kind, as the split pattern gives them.
+
+    By that pattern a run of white space is one piece, but for its last character,
+    which goes with what follows; at the end or before a special token all of it is.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        alone = run.end() == len(text) or text.startswith(tuple(special_tokens), run.end())
+        end = run.end() if alone else run.end() - 1
+        ids += encoding.encode(text[at : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def _tokenized(ranks: bytes, special_tokens: dict[str, int], sequence_length: int, end_id: int):
     """The pieces of each document: place in it, length and checksum of its ids."""
 
@@ -46,7 +66,7 @@ def _tokenized(ranks: bytes, special_tokens: dict[str, int], sequence_length: in
             for part in slices(batch):
                 rows = []
                 for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encoded(encoding, text or "", special_tokens), end_id], "<u4")
                     end = (len(ids) - 1) % sequence_length + 1
                     for piece, start in enumerate([0, *range(end, len(ids), sequence_length)]):
                         own = ids[start : end if piece == 0 else start + sequence_length]

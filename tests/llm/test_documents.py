@@ -215,3 +215,24 @@ def test_empty_tables(spark):
     assert sharding.sharded(empty).count() == 0
     assert line_dedup.without_recurring_lines(empty).count() == 0
     assert language_id.languages_of(empty, language_id.fitted(empty)).count() == 0
+
+
+def test_long_white_space_is_encoded_like_any_other():
+    import base64
+
+    import tiktoken
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, packing.vocabulary().splitlines())}
+    special = packing.SPECIAL_TOKENS
+    encoding = tiktoken.Encoding("ranks", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    for run in (" " * 150_000, "\n\t" * 60_000, "\u3000" * 100_000):
+        for text in (run, f"a{run}b", f"a {run}\n1{run}<|endoftext|>{run} .", f"{run}\x1cb"):
+            assert packing.encoded(encoding, text, special) == encoding.encode(text, allowed_special="all")
+    assert len(packing.encoded(encoding, "a" + " " * 5_000_000 + "b", special)) == 5_000_001
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo", 7, 8, 9)], "doc_id long, text string, _row int, dropped int, `a.b` int")
+    found = line_dedup.without_recurring_lines(docs)
+    assert found.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert tuple(found.first()) == (1, "one\ntwo", 7, 8, 9, 2, 0)
