@@ -172,7 +172,7 @@ def strength_score(spark, data_dir) -> DataFrame:
 
 def personal_records(spark, data_dir) -> DataFrame:
     m = stored(spark, data_dir)
-    return views.personal_records(m.wide_sets, m.records)
+    return views.personal_records(m.set_facts, m.exercises, m.records)
 
 
 def overview(spark, data_dir) -> DataFrame:
@@ -193,7 +193,8 @@ def muscle_rel_strength_week(spark, data_dir) -> DataFrame:
 
 
 def strength_curve(spark, data_dir) -> DataFrame:
-    return views.strength_curve(stored(spark, data_dir).wide_sets)
+    m = stored(spark, data_dir)
+    return views.strength_curve(m.set_facts, m.exercises)
 
 
 def one_rep_max(spark, data_dir) -> DataFrame:

@@ -116,13 +116,17 @@ class Model:
         return getattr(self, name)
 
     # views ------------------------------------------------------------------
+    @cached_property
+    def set_facts(self) -> DataFrame:
+        return views.set_facts(self.sets, self.exercise_logs)
+
     @cached_property
     def wide_sets(self) -> DataFrame:
-        return views.wide_sets(self.sets, self.exercise_logs, self.exercises)
+        return views.wide_sets(self.set_facts, self.exercises)
 
     @cached_property
     def daily_full(self) -> DataFrame:
-        return views.daily_exercise_full(self.wide_sets)
+        return views.daily_exercise_full(self.set_facts, self.exercises)
 
     @cached_property
     def daily_exercise(self) -> DataFrame:

@@ -28,9 +28,9 @@ DASHBOARD_VIEWS = {
     "consistency_month": lambda m: views.consistency_month(m.sessions),
     "bodyweight_series": lambda m: views.bodyweight_series(m.bodyweight),
     "strength_score": lambda m: m.strength_score,
-    "personal_records": lambda m: views.personal_records(m.wide_sets, m.records),
+    "personal_records": lambda m: views.personal_records(m.set_facts, m.exercises, m.records),
     "overview": lambda m: views.overview(m.athletes, m.sessions, m.wide_sets, m.bodyweight, m.exercise_logs),
-    "strength_curve": lambda m: views.strength_curve(m.wide_sets),
+    "strength_curve": lambda m: views.strength_curve(m.set_facts, m.exercises),
     "one_rep_max": lambda m: views.one_rep_max(m.wide_sets),
     "current_streak": lambda m: views.current_streak(m.athletes, m.sessions),
 }

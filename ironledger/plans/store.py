@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ironledger.operators.sets import SET_COLUMNS
 from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.plans.warehouse import Warehouse
 from ironledger.session import configure, shared_dir
@@ -30,7 +31,7 @@ from ironledger.sources.landed import (
 STORED_EXTRAS = ("orphan_set_rows", "athletes")
 
 # Part of the store's key: raise it when the typed tables change, so that old stores are not read.
-BUILD_VERSION = b"3"
+BUILD_VERSION = b"4"
 
 _OPEN: dict = {}
 
@@ -69,17 +70,21 @@ BUILD_ORDER = (
 )
 
 
-def build_model_tables(m: Model, version) -> None:
+def build_model_tables(m: Model, version, order=BUILD_ORDER) -> None:
     """Write a model's tables in dependency order, swapping in the stored copies."""
-    for attr, name in BUILD_ORDER:
+    for attr, name in order:
         m.__dict__[attr] = version.write(name, m.table(attr))
-    m.__dict__["clean_sets"] = m.sets.filter(F.col("source") == "set_log")
+    if "set_facts" not in dict(order):
+        m.__dict__["clean_sets"] = m.sets.filter(F.col("source") == "set_log")
 
 
 def build_store(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     m = Model(landed_snapshot(spark, data_dir), read_lookups(spark, data_dir))
     version = warehouse.begin()
-    build_model_tables(m, version)
+    # Sets are stored with what their logs say, so that no view has to join the two;
+    # readers of the plain table leave those columns in the file.
+    order = [("set_facts", "sets") if attr == "sets" else (attr, name) for attr, name in BUILD_ORDER]
+    build_model_tables(m, version, order)
     return warehouse.tables(version.commit(tag="typed_store"))
 
 
@@ -112,7 +117,9 @@ class StoredModel(Model):
             self.__dict__[name] = tables[name]
         self.__dict__["orphans"] = tables["orphan_set_rows"]
         self.__dict__["athletes"] = tables["athletes"]
-        self.__dict__["clean_sets"] = tables["sets"].filter(F.col("source") == "set_log")
+        self.__dict__["set_facts"] = tables["sets"]
+        self.__dict__["sets"] = tables["sets"].select("athlete_id", *SET_COLUMNS, "volume", "est_1rm")
+        self.__dict__["clean_sets"] = self.sets.filter(F.col("source") == "set_log")
 
     @cached_property
     def landed(self) -> Landed:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironledger.functions.metrics import muscle_area as area_of
@@ -30,19 +30,24 @@ def muscle_area(exercises: DataFrame) -> DataFrame:
     return groups.select(*A, "muscle_group", area_of(F.col("muscle_group")).alias("muscle_area"))
 
 
-def wide_sets(sets: DataFrame, logs: DataFrame, exercises: DataFrame) -> DataFrame:
+def set_facts(sets: DataFrame, logs: DataFrame) -> DataFrame:
+    """Every set with what its log says about it."""
+    lg = logs.select(*A, F.col("id").alias("exercise_log_id"), "session_id", "eid", "workout_date", "log_time")
+    return sets.join(lg, [*A, "exercise_log_id"])
+
+
+def labelled(rows: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Rows of an athlete's exercises with their names and labels; those of no exercise drop out."""
+    return rows.join(exercises.select(*A, "eid", "canonical_name", "muscle_group", "movement", "is_compound"), [*A, "eid"])
+
+
+def is_working() -> Column:
+    return F.col("set_type") != "warm-up"
+
+
+def wide_sets(facts: DataFrame, exercises: DataFrame) -> DataFrame:
     """Every set with its log, exercise, labels and working flag."""
-    lg = logs.select(
-        *A,
-        F.col("id").alias("exercise_log_id"),
-        "session_id",
-        "eid",
-        "workout_date",
-        F.col("log_time").alias("_log_time"),
-    ).filter(F.col("eid").isNotNull())
-    ex = exercises.select(*A, "eid", "canonical_name", "muscle_group", "movement", "is_compound")
-    joined = sets.join(lg, [*A, "exercise_log_id"], "inner").join(ex, [*A, "eid"], "inner")
-    return joined.select(
+    return labelled(facts, exercises).select(
         *A,
         F.concat_ws(":", F.col("exercise_log_id").cast("string"), F.col("set_seq").cast("string")).alias("set_id"),
         "exercise_log_id",
@@ -54,26 +59,31 @@ def wide_sets(sets: DataFrame, logs: DataFrame, exercises: DataFrame) -> DataFra
         "movement",
         "is_compound",
         "workout_date",
-        F.coalesce(F.col("set_time"), F.col("_log_time"), utc_midnight(F.col("workout_date"))).alias("set_time"),
+        set_time().alias("set_time"),
         "set_index",
         "weight_lbs",
         "reps",
         "set_type",
-        (F.col("set_type") != "warm-up").alias("is_working"),
+        is_working().alias("is_working"),
         "volume",
         "est_1rm",
         "source",
     )
 
 
-def daily_exercise_full(wide: DataFrame) -> DataFrame:
-    """Daily bests and working totals, plus the exact best 1RM numerator."""
+def set_time() -> Column:
+    """When a set was done: by its own time, else its log's, else midnight of the workout's date."""
+    return F.coalesce(F.col("set_time"), F.col("log_time"), utc_midnight(F.col("workout_date")))
+
+
+def daily_exercise_full(facts: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Daily bests and working totals, plus the exact best 1RM numerator.
+
+    Sets are summed up before they meet the labels of their exercise.
+    """
     num = epley_numerator(F.col("weight_lbs"), F.col("reps"))
-    return wide.groupBy(*A, "eid", "workout_date").agg(
-        F.any_value("canonical_name").alias("canonical_name"),
-        F.any_value("muscle_group").alias("muscle_group"),
-        F.any_value("movement").alias("movement"),
-        F.max("set_time").alias("day_ts"),
+    days = facts.withColumn("is_working", is_working()).groupBy(*A, "eid", "workout_date").agg(
+        F.max(set_time()).alias("day_ts"),
         F.max(_working(F.col("est_1rm"))).alias("best_1rm"),
         F.max(_working(F.col("weight_lbs"))).alias("heaviest_weight"),
         F.sum(_working(F.col("volume"))).alias("working_volume"),
@@ -81,6 +91,7 @@ def daily_exercise_full(wide: DataFrame) -> DataFrame:
         F.sum(_working(F.col("reps"))).alias("working_reps"),
         F.max(_working(num)).alias("_best_num"),
     )
+    return labelled(days, exercises)
 
 
 DAILY_COLUMNS = [
@@ -89,10 +100,6 @@ DAILY_COLUMNS = [
 ]
 
 
-def daily_exercise(wide: DataFrame) -> DataFrame:
-    return daily_exercise_full(wide).select(*DAILY_COLUMNS)
-
-
 def session_stats(sessions: DataFrame, wide: DataFrame) -> DataFrame:
     """Every session with its working-set totals and rest-to-work ratio."""
     totals = wide.filter(F.col("is_working") & F.col("session_id").isNotNull()).groupBy(*A, "session_id").agg(
@@ -200,12 +207,10 @@ def strength_score(daily_full: DataFrame, date_bw: DataFrame) -> DataFrame:
                     round_dec(score, 3, "decimal(10,3)").alias("strength_score"))
 
 
-def personal_records(wide: DataFrame, records: DataFrame) -> DataFrame:
+def personal_records(facts: DataFrame, exercises: DataFrame, records: DataFrame) -> DataFrame:
     """Best working 1RM per exercise beside the app's highest reported record."""
     num = epley_numerator(F.col("weight_lbs"), F.col("reps"))
-    w = wide.filter(F.col("is_working"))
-    best = w.groupBy(*A, "eid").agg(
-        F.any_value("canonical_name").alias("canonical_name"),
+    best = facts.filter(is_working()).groupBy(*A, "eid").agg(
         F.max(num).alias("_num"),
         F.max("weight_lbs").alias("heaviest_set"),
         F.max_by(F.col("workout_date"),
@@ -216,7 +221,7 @@ def personal_records(wide: DataFrame, records: DataFrame) -> DataFrame:
     top = records.filter(F.col("eid").isNotNull()).withColumn("_r", F.row_number().over(rw)).filter("_r = 1").select(
         *A, "eid", F.col("record").alias("reported_best_1rm"),
         utc_date(F.col("record_reach_time")).alias("reported_reach_date"))
-    j = best.join(top, [*A, "eid"], "left")
+    j = labelled(best, exercises).join(top, [*A, "eid"], "left")
     return j.select(
         *A, "eid", "canonical_name",
         round_dec(F.col("_num") / F.lit(30), 2, "decimal(14,2)").alias("computed_best_1rm"),
@@ -290,17 +295,13 @@ def muscle_rel_strength_week(rel: DataFrame) -> DataFrame:
     return _rel_scores(rel, [*A, "week", "muscle_group"], [])
 
 
-def strength_curve(wide: DataFrame) -> DataFrame:
+def strength_curve(facts: DataFrame, exercises: DataFrame) -> DataFrame:
     """Heaviest working weight at each exact rep count from 1 to 20."""
-    w = wide.filter(F.col("is_working") & F.col("reps").between(1, 20))
-    g = w.groupBy(*A, "eid", "reps").agg(
-        F.any_value("canonical_name").alias("canonical_name"),
-        F.any_value("muscle_group").alias("muscle_group"),
-        F.any_value("movement").alias("movement"),
+    g = facts.filter(is_working() & F.col("reps").between(1, 20)).groupBy(*A, "eid", "reps").agg(
         F.max("weight_lbs").alias("max_weight"),
         F.count(F.lit(1)).alias("times_done"),
     )
-    return g.select(
+    return labelled(g, exercises).select(
         *A, "eid", "canonical_name",
         F.coalesce(F.col("muscle_group"), F.lit("Other")).alias("muscle_group"),
         area_of(F.col("muscle_group")).alias("muscle_area"),

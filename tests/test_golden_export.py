@@ -87,7 +87,7 @@ def test_strength_score_and_date_bodyweight(m):
 
 
 def test_personal_records(m):
-    got = rows(views.personal_records(m.wide_sets, m.records), "eid", "computed_best_1rm", "heaviest_set",
+    got = rows(views.personal_records(m.set_facts, m.exercises, m.records), "eid", "computed_best_1rm", "heaviest_set",
                "best_1rm_date", "reported_best_1rm", "reported_reach_date", "delta_vs_reported")
     assert got == [
         (2001, Decimal("155.00"), Decimal("150.0000"), D(2024, 1, 8), Decimal("155.0000"), D(2024, 1, 8),

@@ -4,6 +4,7 @@ import pytest
 
 from golden import golden_model
 from ironledger.plans import dashboard, insights, quality, views
+from ironledger.session import materialize
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -22,7 +23,7 @@ def plans(m):
         "rel_week": m.rel_strength_week,
         "streaks": views.training_streaks(m.sessions),
         "overview": views.overview(m.athletes, m.sessions, m.wide_sets, m.bodyweight, m.exercise_logs),
-        "records": views.personal_records(m.wide_sets, m.records),
+        "records": views.personal_records(m.set_facts, m.exercises, m.records),
         "panel": dashboard.dashboard_score_panel(m.rel_strength_week, area="Legs"),
         "gates": quality.quality_gates(
             quality.wide_counts(m.athletes, {n: m.table(n) for n in quality.COUNTED_TABLES}),
@@ -42,3 +43,14 @@ def test_windows_are_partitioned(m):
     for name in ("streaks", "rel_week", "strength_score"):
         plan = plans(m)[name]._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan, name
+
+
+def test_sets_are_summed_up_before_they_are_dealt_out(spark, m):
+    """Over stored sets, nothing but sums per task reaches the first exchange."""
+    facts, exercises = materialize(m.set_facts, "t-facts"), materialize(m.exercises, "t-exercises")
+    for df in (views.daily_exercise_full(facts, exercises), views.strength_curve(facts, exercises),
+               views.personal_records(facts, exercises, m.records)):
+        plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        scan = next(k for k, line in enumerate(plan) if "FileScan" in line and "weight_lbs" in line)
+        exchange = max(k for k in range(scan) if "Exchange" in plan[k])
+        assert any("functions=[partial_" in line for line in plan[exchange:scan]), "\n".join(plan)

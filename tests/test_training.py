@@ -13,14 +13,22 @@ from ironledger.plans import quality, training, views
 
 DAY = dt.date(2023, 12, 20)
 WIDE = ("athlete_id long, set_id string, eid int, canonical_name string, muscle_group string, movement string, workout_date date, "
-        "set_time timestamp, weight_lbs decimal(12,4), reps int, is_working boolean, volume decimal(23,4), est_1rm double")
+        "set_time timestamp, weight_lbs decimal(12,4), reps int, is_working boolean, volume decimal(23,4), est_1rm double, "
+        "set_type string, log_time timestamp")
 
 
 def a_set(athlete, n, eid, day, weight, reps, working=True):
     weight = None if weight is None else Decimal(weight)
     volume = None if weight is None or reps is None else weight * reps
     estimate = None if volume is None else float(weight * (30 + reps)) / 30
-    return (athlete, f"{n}:0", eid, f"lift {eid}", "abs", "core", DAY + dt.timedelta(day), None, weight, reps, working, volume, estimate)
+    return (athlete, f"{n}:0", eid, f"lift {eid}", "abs", "core", DAY + dt.timedelta(day), None, weight, reps, working, volume, estimate,
+            "drop" if working else "warm-up", None)
+
+
+def daily(spark, sets):
+    facts = spark.createDataFrame(sets, WIDE)
+    labels = facts.selectExpr("athlete_id", "eid", "canonical_name", "muscle_group", "movement", "true AS is_compound").distinct()
+    return views.daily_exercise_full(facts.drop("canonical_name", "muscle_group", "movement", "is_working"), labels)
 
 
 def random_sets(seed, n=400):
@@ -82,8 +90,7 @@ def test_goals_follow_the_trend_of_the_last_year(spark):
     goals = spark.createDataFrame(
         [(1, 1, Decimal(400)), (1, 1, Decimal(300)), (1, 2, Decimal(200)), (1, 3, Decimal(200)), (1, 4, Decimal(50)),
          (1, None, Decimal(50)), (1, 5, Decimal(0)), (2, 1, Decimal(90))], "athlete_id long, eid int, target_1rm decimal(12,4)")
-    daily = views.daily_exercise_full(spark.createDataFrame(sets, WIDE))
-    found = {(r.athlete_id, r.eid): tuple(r)[2:] for r in training.goal_progress(goals, daily).collect()}
+    found = {(r.athlete_id, r.eid): tuple(r)[2:] for r in training.goal_progress(goals, daily(spark, sets)).collect()}
     assert found == {
         (1, 1): (400, 318.0, None, pytest.approx(2), pytest.approx(41)),
         (1, 2): (200, 100.0, None, 0.0, None),
@@ -139,6 +146,5 @@ def test_units_of_reported_records(spark):
 
 def test_scores_are_rounded_once(spark):
     # 306.6667 / 221.5 is 1.3844996.
-    wide = spark.createDataFrame([a_set(1, 1, 1, 0, "230", 10)], WIDE)
     weights = spark.sql(f"SELECT 1L AS athlete_id, DATE'{DAY}' AS workout_date, CAST(221.5 AS DECIMAL(12,4)) AS bodyweight_lbs")
-    assert views.strength_score(views.daily_exercise_full(wide), weights).first().strength_score == Decimal("1.384")
+    assert views.strength_score(daily(spark, [a_set(1, 1, 1, 0, "230", 10)]), weights).first().strength_score == Decimal("1.384")
