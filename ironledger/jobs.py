@@ -236,6 +236,10 @@ def goal_progress(spark, data_dir) -> DataFrame:
     return training.goal_progress(m.records, m.daily_full)
 
 
+def year_in_review(spark, data_dir) -> DataFrame:
+    return training.year_in_review(stored(spark, data_dir).set_facts)
+
+
 def dashboard_refresh(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
     """Compute and publish every dashboard view of the loaded tables."""
     warehouse = Warehouse(spark, warehouse_root or scratch_path(spark, "dashboard"))
@@ -397,6 +401,16 @@ def exercise_popularity(spark, data_dir) -> DataFrame:
     return insights.exercise_popularity(m.exercises, m.exercise_logs, m.sets, m.lookups.seed)
 
 
+def athlete_retention(spark, data_dir) -> DataFrame:
+    m = stored(spark, data_dir)
+    return insights.athlete_retention(m.exercise_logs, m.landed.rows("exercise_log_rows"))
+
+
+def exercise_pairs(spark, data_dir) -> DataFrame:
+    m = stored(spark, data_dir)
+    return insights.exercise_pairs(m.exercise_logs, m.exercises)
+
+
 def strength_leaderboard(spark, data_dir, k: int = 10) -> DataFrame:
     m = stored(spark, data_dir)
     return insights.strength_leaderboard(m.strength_score, m.exercises, k)

@@ -9,7 +9,7 @@ counts, and only the qualifying rows are joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironledger.functions.kinds import trim_ws
@@ -204,3 +204,52 @@ def learned_muscle_labels(exercises: DataFrame, classified: DataFrame, seed: Dat
     scored = _predict(model, names, "canonical_name").select("canonical_name", "predicted_group", "confidence")
     return rows.select(*A, "eid", "canonical_name").join(scored, "canonical_name").select(
         *A, "eid", "canonical_name", "predicted_group", "confidence")
+
+
+def _month_no(date: Column) -> Column:
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def athlete_retention(logs: DataFrame, log_rows: DataFrame) -> DataFrame:
+    """How many athletes who began in the same month still train some months later.
+
+    A month counts for an athlete only if it was over when the newest export, whose
+    name ends in its date, was made. Athletes without such a date are left out.
+    """
+    exported = F.try_to_date(F.regexp_extract(F.max("export_id"), r"(\d{4}-\d{2}-\d{2})\.csv$", 1), "yyyy-MM-dd")
+    ends = log_rows.groupBy("athlete_id").agg(exported.alias("_date")).filter("_date is not null").select(
+        "athlete_id", (_month_no(F.col("_date")) - F.when(F.col("_date") == F.last_day("_date"), 0).otherwise(1)).alias("_end"))
+    months = logs.select("athlete_id", _month_no(F.col("workout_date")).alias("_month")).distinct()
+    spans = months.groupBy("athlete_id").agg(F.min("_month").alias("_first")).join(ends, "athlete_id").filter("_end >= _first")
+    active = months.join(spans, "athlete_id").filter("_month <= _end").groupBy(
+        "_first", (F.col("_month") - F.col("_first")).alias("months_since")).agg(F.count("*").alias("active"))
+    # Athletes with the same first and last month are counted before the months between are listed.
+    observed = spans.groupBy("_first", "_end").count().select(
+        "_first", "count", F.explode(F.sequence(F.lit(0), F.col("_end") - F.col("_first"))).alias("months_since"),
+    ).groupBy("_first", "months_since").agg(F.sum("count").alias("observed"))
+    n = F.coalesce("active", F.lit(0).cast("bigint"))
+    month = F.make_date(F.floor(F.col("_first") / 12).cast("int"), F.col("_first") % 12 + 1, F.lit(1))
+    return observed.join(active, ["_first", "months_since"], "left").select(
+        month.alias("cohort_month"), "months_since", "observed", n.alias("active"),
+        (n.cast("double") / F.col("observed")).alias("retention"))
+
+
+def exercise_pairs(logs: DataFrame, exercises: DataFrame) -> DataFrame:
+    """System exercises trained on the same day, and how much more often than chance.
+
+    A day's exercises are paired within the day, and days are counted per athlete
+    first, so what is shuffled grows with the pairs that an athlete trains.
+    """
+    system = exercises.filter("is_system").select("athlete_id", "eid")
+    trained = logs.select("athlete_id", "workout_date", "eid").distinct().join(system, ["athlete_id", "eid"], "left_semi")
+    days = trained.groupBy("athlete_id", "workout_date").agg(F.sort_array(F.collect_list("eid")).alias("eids"))
+    total = days.count()
+    each = trained.groupBy("eid").agg(F.count("*").alias("_days"))
+    later = F.transform("eids", lambda a, k: F.transform(
+        F.slice("eids", k + 2, F.size("eids")), lambda b: F.struct(a.alias("eid_a"), b.alias("eid_b"))))
+    pairs = days.select("athlete_id", F.explode(F.flatten(later)).alias("_pair")).select("athlete_id", "_pair.*")
+    together = pairs.groupBy("eid_a", "eid_b", "athlete_id").count().groupBy("eid_a", "eid_b").agg(
+        F.sum("count").alias("days_together"), F.count("*").alias("athletes"))
+    joined = together.join(each.toDF("eid_a", "days_a"), "eid_a").join(each.toDF("eid_b", "days_b"), "eid_b")
+    lift = F.col("days_together").cast("double") * total / (F.col("days_a").cast("double") * F.col("days_b"))
+    return joined.select("eid_a", "eid_b", "days_together", "athletes", "days_a", "days_b", lift.alias("lift"))

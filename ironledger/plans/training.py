@@ -77,3 +77,45 @@ def goal_progress(records: DataFrame, daily_full: DataFrame) -> DataFrame:
         F.col("weekly_gain") > 0, (F.col("target_1rm").cast("double") - F.col("best_1rm")) / F.col("weekly_gain"))
     return goals.join(trend, key, "left").withColumn("weekly_gain", gain).select(
         *key, "target_1rm", "best_1rm", "reached_date", "weekly_gain", left.alias("weeks_left"))
+
+
+def _longest_runs(days: DataFrame) -> DataFrame:
+    """The most consecutive weeks with training per athlete and year; a week counts by its days in that year."""
+    weeks = days.select(*A, "year", F.trunc("workout_date", "week").alias("week")).distinct()
+    place = F.row_number().over(Window.partitionBy(*A, "year").orderBy("week"))
+    runs = weeks.withColumn("_run", F.date_sub("week", 7 * place)).groupBy(*A, "year", "_run").agg(F.count("*").alias("n"))
+    return runs.groupBy(*A, "year").agg(F.max("n").cast("int").alias("longest_week_run"))
+
+
+def _yearly_gains(days: DataFrame) -> DataFrame:
+    """Exercises whose best of a year beats that of all earlier years, and the greatest gain among them."""
+    bests = days.groupBy(*A, "eid", "year").agg(F.max("best").cast("decimal(22,4)").alias("best"))
+    earlier = Window.partitionBy(*A, "eid").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    better = bests.withColumn("before", F.max("best").over(earlier)).filter("before > 0 and best > before")
+    gain = F.round((F.col("best") - F.col("before")) / F.col("before"), 4).cast("decimal(28,4)")
+    top = F.max(F.struct(gain.alias("gain"), (-F.col("eid")).alias("eid")))
+    return better.groupBy(*A, "year").agg(F.count("*").alias("new_bests"), top.alias("_top"))
+
+
+def year_in_review(facts: DataFrame) -> DataFrame:
+    """Each athlete's training year from working sets: days, volume, favourite exercise, longest run, gains.
+
+    The favourite is trained on most days, then with most sets. Gains compare exact
+    1RM estimates with all earlier years, so later sets never change a year.
+    """
+    days = facts.filter("set_type <> 'warm-up' and eid is not null").groupBy(*A, "eid", "workout_date").agg(
+        F.count("*").alias("sets"), F.sum("volume").alias("volume"),
+        F.max(epley_numerator(F.col("weight_lbs"), F.col("reps"))).alias("best"),
+    ).withColumn("year", F.year("workout_date"))
+    exercises = days.groupBy(*A, "year", "eid").agg(
+        F.count("*").alias("days"), F.sum("sets").alias("sets"), F.sum("volume").alias("volume"))
+    years = exercises.groupBy(*A, "year").agg(
+        F.coalesce(F.sum("volume"), F.lit(0)).cast("decimal(33,4)").alias("volume"),
+        (-F.max(F.struct("days", "sets", (-F.col("eid")).alias("eid")))["eid"]).alias("favourite_eid"))
+    trained = days.select(*A, "year", "workout_date").distinct().groupBy(*A, "year").agg(F.count("*").alias("training_days"))
+    key = [*A, "year"]
+    joined = trained.join(years, key).join(_longest_runs(days), key).join(_yearly_gains(days), key, "left")
+    return joined.select(
+        *key, "training_days", "volume", "favourite_eid", "longest_week_run",
+        F.coalesce("new_bests", F.lit(0).cast("bigint")).alias("new_bests"),
+        (-F.col("_top.eid")).alias("top_gain_eid"), F.col("_top.gain").alias("top_gain"))
