@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from ironledger.functions.cleanse import cleanse_all
 from ironledger.operators import merge as merge_ops
 from ironledger.operators.intervals import containing_intervals
-from ironledger.plans import changes, dashboard, insights, pipeline, quality, refresh, training, views
+from ironledger.plans import changes, dashboard, insights, intake, pipeline, quality, refresh, training, views
 from ironledger.plans.buckets import BucketedTables
 from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.plans.warehouse import Warehouse
-from ironledger.session import configure, scratch_path, shared_dir
+from ironledger.session import configure, materialize, scratch_path, shared_dir
 from ironledger.sources import exports
 from ironledger.sources.landed import SECTION_TABLES, landed_snapshot, read_lookups, read_table
 from ironledger.streaming import loads
@@ -366,6 +366,14 @@ def section_records(spark, data_dir) -> DataFrame:
     return exports.section_records(exports.export_sections(export_files(spark, data_dir)))
 
 
+def export_intake(spark, data_dir, warehouse_root: str | None = None) -> DataFrame:
+    """The check of every landed file; those that aren't whole are written beside it as ``files_set_aside``."""
+    configure(spark)
+    report = materialize(intake.export_intake(export_files(spark, data_dir)), "intake")
+    aside = report.filter("not is_whole").drop("is_whole", "load_this")
+    return _published(spark, warehouse_root, export_intake=report, files_set_aside=aside)["export_intake"]
+
+
 def export_changes(spark, data_dir) -> DataFrame:
     configure(spark)
     return changes.export_changes(export_files(spark, data_dir), read_lookups(spark, data_dir))

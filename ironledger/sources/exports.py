@@ -53,6 +53,17 @@ def _normalised_text(body) -> F.Column:
     return F.regexp_replace(text, "\r\n?", "\n")
 
 
+def section_names(body) -> F.Column:
+    """The names of a file's sections, in its order."""
+    return F.transform(F.regexp_extract_all(_normalised_text(body), F.lit(BANNER), 1), lambda n: F.upper(F.trim(n)))
+
+
+def is_cut_off(body) -> F.Column:
+    """Whether a file has sections and ends before the last one is closed."""
+    chunks = F.split(_normalised_text(body), BANNER.replace("(.+?)", ".+?"))
+    return (F.size(chunks) > 1) & ~F.element_at(chunks, -1).rlike(FOOTER)
+
+
 def export_sections(files: DataFrame) -> DataFrame:
     """One row per file row and section name; the last section of a name wins.
 
@@ -60,9 +71,8 @@ def export_sections(files: DataFrame) -> DataFrame:
     banner or the end of the file, joined by LF.
     """
     text = _normalised_text(F.col("body"))
-    names = F.transform(F.regexp_extract_all(text, F.lit(BANNER), 1), lambda n: F.upper(F.trim(n)))
     chunks = F.split(text, BANNER.replace("(.+?)", ".+?"))
-    df = files.select(*FILE_KEY, names.alias("_names"), chunks.alias("_chunks"))
+    df = files.select(*FILE_KEY, section_names(F.col("body")).alias("_names"), chunks.alias("_chunks"))
     # Chunk 0 precedes the first banner; chunk i+1 follows banner i.
     sections = F.filter(
         F.transform(

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 
 from golden import GOLDEN_EXPORT, files_frame, golden_model, lookups
-from ironledger.plans import changes, quality
+from ironledger.plans import changes, intake, quality
 from ironledger.plans.model import Model
 from ironledger.plans.pipeline import landed_from_files
 
@@ -55,3 +55,27 @@ def test_key_rules_see_rows_before_one_of_them_is_kept(spark):
 
 def test_a_sound_export_breaks_no_key_rule(spark):
     assert violations(golden_model(spark)) == {("sets", "foreign_key", "13", 1)}
+
+
+def test_torn_files_are_not_loaded(spark):
+    at = dt.datetime(2024, 1, 23)
+    # Made up: a whole file, one cut off in its notes, one without notes, a whole one that lost a log, and an empty one.
+    whole = GOLDEN_EXPORT + "######\n"
+    no_notes = whole.split("### NOTES")[0] + "### CUSTOM EXERCISES ######\n_id\n######\n"
+    fewer = whole.replace("10,7,2001,Flat Press", ",7,2001,Flat Press")
+    bodies = {20: whole, 21: GOLDEN_EXPORT, 22: no_notes, 23: fewer, 24: "", 25: no_notes}
+    rows = [(7, name(day), at, body) for day, body in bodies.items()]
+    rows += [(7, name(23), at - dt.timedelta(1), whole), (8, name(20), at, no_notes), (8, name(20), at, "")]
+    found = {(r.athlete_id, r.export_id[-6:-4], r.received_at == at): tuple(r)[3:]
+             for r in intake.export_intake(files_frame(spark, rows)).collect()}
+    everything = sorted([*intake.ALWAYS, *intake.ONCE_SEEN])
+    assert found == {
+        (7, "20", True): (False, [], 0, True, False),
+        (7, "21", True): (True, [], 0, False, False),
+        (7, "22", True): (False, ["NOTES"], 0, False, False),
+        (7, "23", True): (False, [], 1, True, True),
+        (7, "23", False): (False, [], 0, True, False),
+        (7, "24", True): (False, everything, 3, False, False),
+        (7, "25", True): (False, ["NOTES"], 0, False, False),
+        (8, "20", True): (False, [], 0, True, True),
+    }
