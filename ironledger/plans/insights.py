@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ironledger.functions.kinds import trim_ws
 from ironledger.operators.components import connected_components
-from ironledger.session import materialize
 
 A = ["athlete_id"]
 

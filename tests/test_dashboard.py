@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from ironledger.plans import dashboard
+from golden import golden_model
+from ironledger.plans import dashboard, views
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,27 @@ def test_progression_keeps_the_best_from_before_the_range(spark):
     rows = sorted((r["workout_date"].month, r["all_time_best"], r["strength_score"]) for r in panel.collect())
     assert rows == [(2, 200, None), (3, 210, Decimal("1.2"))]
     assert dashboard.lift_progression(daily, ["squat"]).count() == 0
+
+
+def test_set_types_are_filtered(spark):
+    sets = golden_model(spark).wide_sets
+
+    def ids(mode):
+        return sorted(r["set_id"] for r in dashboard.filter_set_type(sets, mode).collect())
+
+    assert ids("warm-up") == ["11:1"] and len(ids("all")) == 5
+    assert ids("working") == [i for i in ids("all") if i != "11:1"]
+
+
+def test_settings_are_typed(spark):
+    row = golden_model(spark).settings.first()
+    assert (row["athlete_id"], row["row_id"], row["gender"], row["dob"], row["mass_unit"], row["week_start"]) == (
+        7, 1, None, dt.date(1990, 5, 4), "lbs", 0)
+
+
+def test_record_days_name_the_best_they_beat(spark):
+    daily = spark.sql("""
+        SELECT 1L AS athlete_id, 1 AS eid, 'Squat' AS canonical_name, DATE(d) AS workout_date, CAST(b AS DOUBLE) AS best_1rm
+        FROM VALUES ('2024-01-01', 200), ('2024-01-02', NULL), ('2024-02-01', 200), ('2024-03-01', 210), ('2024-04-01', 205) AS t(d, b)""")
+    rows = sorted((r["pr_number"], r["workout_date"].month, r["previous_best"], r["gain"]) for r in views.personal_record_timeline(daily).collect())
+    assert rows == [(1, 1, None, None), (2, 3, 200.0, 10.0)]
