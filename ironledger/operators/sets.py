@@ -82,6 +82,19 @@ def _parent_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("exercise_log_id", int_kind(F.col("exercise_log_id"))).filter("exercise_log_id is not null")
 
 
+def typed_set_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """Set rows with typed values and some further columns as they are."""
+    return rows.select(
+        *columns,
+        int_kind(F.col("exercise_log_id")).alias("exercise_log_id"),
+        int_kind(F.col("set_index"), "int").alias("set_index"),
+        dec_kind(F.col("weight_lbs")).alias("weight_lbs"),
+        int_kind(F.col("reps"), "int").alias("reps"),
+        normalise_set_type(F.col("set_type")).alias("set_type"),
+        epoch_kind(F.col("log_time")).alias("set_time"),
+    )
+
+
 def _parents(landed: Landed, logs: DataFrame) -> DataFrame:
     return logs.select(*landed.scope, F.col("id").alias("exercise_log_id"))
 
@@ -95,16 +108,8 @@ def clean_set_logs(landed: Landed, logs: DataFrame) -> DataFrame:
     """
     scope = list(landed.scope)
     keys = [*scope, "exercise_log_id"]
-    rows = _parent_id(landed.rows("set_log_rows")).select(
-        *keys,
-        *([] if "export_id" in scope else ["export_id"]),
-        "row_no",
-        int_kind(F.col("set_index"), "int").alias("set_index"),
-        dec_kind(F.col("weight_lbs")).alias("weight_lbs"),
-        int_kind(F.col("reps"), "int").alias("reps"),
-        normalise_set_type(F.col("set_type")).alias("set_type"),
-        epoch_kind(F.col("log_time")).alias("set_time"),
-    ).join(_parents(landed, logs), keys, "left_semi")
+    typed = typed_set_rows(landed.rows("set_log_rows"), *scope, *([] if "export_id" in scope else ["export_id"]), "row_no")
+    rows = typed.filter("exercise_log_id is not null").join(_parents(landed, logs), keys, "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.coalesce(F.col("set_index"), F.lit(0)), F.col("row_no"), F.col("export_id"))
     place = F.struct("export_id", "row_no")
     rows = rows.withColumn("_copy", F.coalesce(F.lag(place).over(w) == place, F.lit(False))).filter(~F.col("_copy"))

@@ -83,16 +83,6 @@ def landed_athletes(tables) -> DataFrame:
     return ids.distinct()
 
 
-def restrict(landed: Landed, athletes: DataFrame) -> Landed:
-    """The same build restricted to the given athletes."""
-    keep = athletes.select("athlete_id").distinct()
-    return Landed(
-        tables={n: df.join(keep, "athlete_id", "left_semi") for n, df in landed.tables.items()},
-        scope=landed.scope,
-        athletes=None if landed.athletes is None else landed.athletes.join(keep, "athlete_id", "left_semi"),
-    )
-
-
 def keep_last(df: DataFrame, keys: list[str], order: str = "row_no", descending: bool = True) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order`` value.
 

@@ -9,60 +9,130 @@ input is applied twice or skipped.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ironledger.plans import views
+from ironledger.functions.metrics import week_of
+from ironledger.operators.sets import expand_packed_sets, typed_set_rows, with_set_metrics
 from ironledger.plans.buckets import BucketedTables
 from ironledger.plans.model import Model
 from ironledger.plans.pipeline import gates, landed_from_files, merge_files, model_tables
-from ironledger.plans.warehouse import Warehouse
-from ironledger.sources.landed import Landed, Lookups, keep_last, latest_export, restrict
+from ironledger.plans.views import is_working
+from ironledger.session import materialize
+from ironledger.sources.landed import Landed, Lookups, keep_last
 
 A = ["athlete_id"]
+VOLUME = "decimal(33,4)"
+# The tag of what is stored before a stream's first batch.
+BEFORE = "before-stream"
+
+
+# Keeps what a stream remembers on disk: the rows seen so far outgrow an executor's memory.
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    conf, store = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    former = conf.get(store)
+    conf.set(store, _ON_DISK)
+    try:
+        query = (
+            stream.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(store, former)
+    query.awaitTermination()
+
+
+def log_weeks(model: Model) -> DataFrame:
+    """The week of every log of a known exercise, with the totals of the sets in its packed text."""
+    logs = model.exercise_logs.join(model.exercises.select(*A, "eid"), [*A, "eid"], "left_semi")
+    text = with_set_metrics(expand_packed_sets(logs)).groupBy(*A, "exercise_log_id").agg(
+        F.sum("volume").alias("text_volume"), F.sum("reps").alias("text_reps"), F.count("*").alias("text_sets"))
+    weeks = logs.select(*A, F.col("id").alias("exercise_log_id"), week_of(F.col("workout_date")).alias("week"))
+    return weeks.join(text, [*A, "exercise_log_id"], "left").withColumn("text_sets", F.coalesce("text_sets", F.lit(0)))
+
+
+def first_arrivals(set_rows: DataFrame) -> DataFrame:
+    """Each set row of a stream once, and a row for each log once an export has set rows of it.
+
+    ``is_set`` tells the two apart. Both are found by one stateful step, which
+    keeps only keys and forgets none, however late a row comes.
+    """
+    rows = typed_set_rows(set_rows, *A, "export_id", "row_no")
+    both = rows.withColumn("is_set", F.explode(F.array(F.lit(True), F.lit(False))))
+    return both.withColumn("row_no", F.when(F.col("is_set"), F.col("row_no"))).withColumn(
+        "of_log", F.when(~F.col("is_set"), F.col("exercise_log_id"))).dropDuplicates(
+        [*A, "export_id", "is_set", "row_no", "of_log"])
+
+
+def _total(column) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, files_per_batch: int | None = None) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+def week_changes(arrived: DataFrame, logs: DataFrame) -> DataFrame:
+    """What new set rows change in the weeks of their logs, per export.
+
+    A working set adds to its week. The first set row of a log takes away the sets
+    of its packed text, which no longer count. Rows of unknown logs change nothing,
+    but an export without any other row still shows up, since it replaces older ones.
+    """
+    rows = with_set_metrics(arrived).join(logs, [*A, "exercise_log_id"], "left")
+    adds = F.col("is_set") & is_working() & F.col("text_sets").isNotNull()
+    replaces = ~F.col("is_set")
+
+    def change(own: Column, text: str) -> Column:
+        return F.when(replaces, -F.col(text)).when(adds, own)
+
+    return rows.groupBy(*A, "export_id", "week").agg(
+        _total(change(F.col("volume"), "text_volume")).cast(VOLUME).alias("volume"),
+        _total(change(F.col("volume").isNotNull().cast("long"), "text_sets")).alias("volumes"),
+        _total(change(F.col("reps").cast("long"), "text_reps")).alias("reps"),
+        _total(change(F.col("reps").isNotNull().cast("long"), "text_sets")).alias("rep_counts"),
+        _total(change(F.lit(1).cast("long"), "text_sets")).alias("sets"),
     )
-    query.awaitTermination()
 
 
-def weekly_volume_batch(spark: SparkSession, state: Warehouse, landed: Landed, lookups: Lookups):
-    """The micro-batch handler for streamed set rows.
+def _summed(weeks: DataFrame, *keys: str) -> DataFrame:
+    return weeks.groupBy(*A, *keys).agg(
+        F.sum("volume").cast(VOLUME).alias("volume"), *[F.sum(c).alias(c) for c in ("volumes", "reps", "rep_counts", "sets")])
+
+
+def of_newest_export(weeks: DataFrame) -> DataFrame:
+    """Totals of packed texts, which have no export, and of each athlete's newest export."""
+    newest = F.max("export_id").over(Window.partitionBy(*A))
+    return weeks.withColumn("_newest", newest).filter("export_id is null or export_id = _newest").drop("_newest")
 
-    A new state starts with the weeks of all athletes as if no set row existed,
-    so athletes whose logs only hold packed text are there from the beginning.
+
+def weekly_totals(weeks: DataFrame) -> DataFrame:
+    """Working volume, reps and sets per athlete and week, from the totals that a stream keeps."""
+    return _summed(weeks, "week").filter("sets > 0").select(
+        *A, "week", F.when(F.col("volumes") > 0, F.col("volume")).alias("volume"),
+        F.when(F.col("rep_counts") > 0, F.col("reps")).alias("reps"), "sets")
+
+
+def weekly_volume_batch(state: BucketedTables, logs: BucketedTables):
+    """The micro-batch handler for first arrivals of set rows.
+
+    A batch reads the logs and weekly totals in the buckets of its athletes and
+    writes their weekly totals. It never reads earlier set rows.
     """
-    if state.tables() is None:
-        no_rows = landed.rows("set_log_rows").limit(0)
-        packed_only = replace(landed, tables={**landed.tables, "set_log_rows": no_rows})
-        state.publish({"set_rows": no_rows, "weekly": views.weekly_volume(Model(packed_only, lookups).wide_sets)},
-                      tag="before-stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Written before anything else: the stream's state moves on only when a batch is read to its end, once.
+        arrived = materialize(batch, "arrived-sets")
         tag = f"batch-{batch_id}"
         if state.has_tag(tag):
             return
-        prev = state.tables()
-        stored_rows, stored_weeks = prev["set_rows"], prev["weekly"]
-        rows = batch.select(*stored_rows.columns)
-        touched = rows.select(*A).distinct()
-        # Newest export per athlete wins; copies (same athlete, export, row) count once.
-        merged = latest_export(stored_rows.join(touched, A, "left_semi").unionByName(rows)).dropDuplicates(
-            ["athlete_id", "export_id", "row_no"])
-        part = restrict(landed, touched)
-        part.tables["set_log_rows"] = merged
-        weeks = views.weekly_volume(Model(part, lookups).wide_sets)
-        all_rows = stored_rows.join(touched, A, "left_anti").unionByName(merged)
-        weeks = stored_weeks.join(touched, A, "left_anti").unionByName(weeks.select(*stored_weeks.columns))
-        state.publish({"set_rows": all_rows, "weekly": weeks}, tag=tag)
+        change = state.begin(state.buckets_of(arrived))
+        if change.buckets:
+            changes = week_changes(arrived, logs.tables(change.buckets)["logs"])
+            stored = state.tables(change.buckets)["weeks"]
+            change.write("weeks", of_newest_export(_summed(stored.unionByName(changes), "export_id", "week")))
+        change.commit(tag)
 
     return handle
 
@@ -71,15 +141,29 @@ def stream_weekly_volume(spark: SparkSession, set_rows_source: str, landed: Land
                          state_root: str, files_per_batch: int = 1) -> DataFrame:
     """Weekly working volume kept current while set rows stream in.
 
-    ``set_rows_source`` is a folder (or glob) where set-row files land; the
-    other section tables of ``landed`` are read whole.
+    ``set_rows_source`` is a folder (or glob) where set-row files land. The other
+    section tables of ``landed`` are read whole when the stream first starts; what
+    they say about each log is kept with the stream's state.
     """
-    schema = landed.rows("set_log_rows").schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
-        set_rows_source)
-    state = Warehouse(spark, f"{state_root}/state")
-    _run(stream, weekly_volume_batch(spark, state, landed, lookups), f"{state_root}/_checkpoint")
-    return state.tables()["weekly"]
+    logs = BucketedTables(spark, f"{state_root}/logs")
+    if not logs.has_tag(BEFORE):
+        known = logs.begin(set())
+        known.write("logs", log_weeks(Model(landed, lookups)))
+        known.commit(BEFORE)
+    state = BucketedTables(spark, f"{state_root}/state", logs.buckets)
+    if not state.has_tag(BEFORE):
+        # All athletes are there from the start, as if no set row existed.
+        text = logs.tables()["logs"].filter("text_sets > 0")
+        first = text.groupBy(*A, "week").agg(
+            F.sum("text_volume").cast(VOLUME).alias("volume"), F.sum("text_sets").alias("volumes"),
+            F.sum("text_reps").alias("reps"), F.sum("text_sets").alias("rep_counts"), F.sum("text_sets").alias("sets"))
+        start = state.begin(set())
+        start.write("weeks", first.select(*A, F.lit(None).cast("string").alias("export_id"), "week", *first.columns[2:]))
+        start.commit(BEFORE)
+    stream = spark.readStream.schema(landed.rows("set_log_rows").schema).option(
+        "maxFilesPerTrigger", files_per_batch).parquet(set_rows_source)
+    _run(first_arrivals(stream), weekly_volume_batch(state, logs), f"{state_root}/_checkpoint")
+    return weekly_totals(state.tables()["weeks"])
 
 
 def _empty_tables(files: DataFrame, lookups: Lookups) -> dict[str, DataFrame]:

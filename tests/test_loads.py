@@ -1,11 +1,14 @@
 """Loads: idempotence, gating, keyed merges and streaming equal to batch."""
 
 import datetime as dt
+from dataclasses import replace
+
 from golden import GOLDEN_EXPORT, files_frame, golden_files, lookups
 from ironledger.plans import pipeline, views
 from ironledger.plans.buckets import BucketedTables
 from ironledger.plans.model import Model
 from ironledger.session import scratch_path
+from ironledger.sources.landed import latest_export
 from ironledger.streaming import loads
 
 TABLES = ("sessions", "exercise_logs", "sets", "exercises", "exercise_muscle_map", "bodyweight")
@@ -122,3 +125,53 @@ def test_new_exercise_is_labelled_by_its_first_name(spark):
     merged = pipeline.merge_files(wh.tables(), both, lookups(spark))
     row = merged["exercises"].filter("eid = 2050").first()
     assert (row["canonical_name"], row["muscle_group"]) == ("Leg Press", "rear delts")
+
+
+def test_streamed_volume_follows_late_repeated_and_superseded_rows(spark):
+    # Made-up set rows: athlete 7 sends a second export, rows come late and twice, logs 11 and 99 are packed or unknown.
+    files = files_frame(spark, [(k, f"athlete_id={k}/export_2024-01-22.csv", dt.datetime(2024, 1, 23), GOLDEN_EXPORT) for k in (7, 8)])
+    landed = pipeline.landed_from_files(files, stage=True)
+    columns = landed.rows("set_log_rows").columns
+    source, root = scratch_path(spark, "t-late-rows"), scratch_path(spark, "t-late")
+
+    def row(athlete, export, number, log, weight="100", reps="5", kind="default"):
+        values = {"athlete_id": athlete, "export_id": f"e{export}", "row_no": number, "exercise_log_id": log, "set_index": "0",
+                  "weight_lbs": weight, "reps": reps, "set_type": kind, "log_time": "0"}
+        return tuple(values.get(c) for c in columns)
+
+    batches = [
+        [row(7, 1, 1, "10"), row(7, 1, 1, "10"), row(7, 1, 2, "11", kind="warmup"), row(8, 1, 1, "10", reps=None)],
+        [row(7, 1, 1, "10"), row(7, 1, 3, "10", "55.5"), row(8, 1, 2, "13"), row(8, 1, 3, "99"), row(8, 1, 4, None)],
+        [row(7, 2, 1, "11", "80")],
+        [row(7, 1, 9, "13", "900"), row(7, 2, 2, "11", "70"), row(7, 2, 1, "11", "80")],
+        [row(8, 3, 1, None)],
+    ]
+    landed_so_far = []
+    for batch in batches:
+        landed_so_far += batch
+        schema = landed.rows("set_log_rows").schema
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        # Each call starts the stream anew on the state that the last one left.
+        streamed = loads.stream_weekly_volume(spark, source, landed, lookups(spark), root)
+        rows = latest_export(spark.createDataFrame(landed_so_far, schema)).dropDuplicates(["athlete_id", "export_id", "row_no"])
+        whole = Model(replace(landed, tables={**landed.tables, "set_log_rows": rows}), lookups(spark))
+        expected = views.weekly_volume(whole.wide_sets)
+        assert [f.dataType for f in streamed.schema] == [f.dataType for f in expected.select(*streamed.columns).schema]
+        assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.select(*streamed.columns).collect()))
+
+
+def test_a_streamed_batch_leaves_other_athletes_totals_alone(spark):
+    files = files_frame(spark, [(k, f"athlete_id={k}/export_2024-01-22.csv", dt.datetime(2024, 1, 23), GOLDEN_EXPORT) for k in range(6)])
+    landed = pipeline.landed_from_files(files, stage=True)
+    source, root = scratch_path(spark, "t-few-rows"), scratch_path(spark, "t-few")
+    rows = landed.rows("set_log_rows")
+    rows.filter("athlete_id < 5").coalesce(1).write.parquet(source)
+    loads.stream_weekly_volume(spark, source, landed, lookups(spark), root)
+    state = BucketedTables(spark, f"{root}/state")
+    before = {(r.bucket, r.path) for r in state.listing() if r.path}
+    rows.filter("athlete_id = 5").coalesce(1).write.mode("append").parquet(source)
+    loads.stream_weekly_volume(spark, source, landed, lookups(spark), root)
+    own = state.buckets_of(spark.createDataFrame([(5,)], "athlete_id long"))
+    after = {(r.bucket, r.path) for r in state.listing() if r.path}
+    assert {x for x in before if x[0] not in own} == {x for x in after if x[0] not in own} != set()
+    assert not {x for x in before if x[0] in own} & after
