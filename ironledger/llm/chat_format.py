@@ -3,8 +3,11 @@
 A template is any function from turns to one string. Rendering the conversation
 turn by turn shows where each turn lies: what the new output adds to the last
 one. If the last output is not a prefix of the new one, the template rewrites
-history. Inside a turn, two renderings that differ only in a probe character
-show where the text starts.
+history. Inside a turn, a second rendering with a probe character for its text
+shows where the text starts.
+
+A black box has to render each prefix whole, so time grows with the square of a
+conversation's turns; memory grows with its length alone.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,7 +38,7 @@ class Formatted(NamedTuple):
 
 def escaped(text: str) -> str:
     """Text in which no control string can begin: ``<|`` gets a backslash, ``<\\\\|`` one more."""
-    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text) if "<" in text else text
 
 
 def unescaped(text: str) -> str:
@@ -57,16 +61,15 @@ def read_turns(output: str) -> Turns:
 def formatted(turns: Turns, template: Callable[[Turns], str] = marked_turns) -> Formatted:
     """Render a conversation turn by turn and locate its turns and their texts."""
     last, spans, texts, rewrites = template([]), [], [], False
-    for k, (role, _) in enumerate(turns):
+    for k, (role, text) in enumerate(turns):
         output = template(turns[: k + 1])
-        if not output.startswith(last):
-            rewrites = True
-        low, high = (template([*turns[:k], (role, probe)]) for probe in "\x01\x02")
-        start = next((i for i, (a, b) in enumerate(zip(low, high, strict=False)) if a != b), len(output)) \
-            if rewrites else len(last) + next(
-                (i for i, (a, b) in enumerate(zip(low[len(last):], high[len(last):], strict=False)) if a != b), 0)
-        spans.append((len(last) if not rewrites else 0, len(output)))
-        texts.append((start, len(output) - (len(low) - start - 1)))
+        rewrites = rewrites or not output.startswith(last)
+        known = 0 if rewrites else len(last)
+        probed = template([*turns[:k], (role, "\x02" if text.startswith("\x01") else "\x01")])
+        # The text starts where the outputs part; what follows the probe follows the text too.
+        start = known + len(commonprefix([output[known:], probed[known:]]))
+        spans.append((known, len(output)))
+        texts.append((start, len(output) - (len(probed) - start - 1)))
         last = output
     return Formatted(last, spans, texts, rewrites)
 

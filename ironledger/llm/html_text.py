@@ -11,6 +11,8 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
+from collections.abc import Iterable
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,8 @@ BLOCKS = SPACED | frozenset(_NAMES(
     "section summary caption tr center menu"))
 # What a start tag closes when it is open, and the elements that stop the search for it.
 _ROW_GROUPS = frozenset(_NAMES("thead tbody tfoot"))
+TABLE_PARTS = _ROW_GROUPS | frozenset(_NAMES("table tr"))
+CELLS = frozenset(_NAMES("table td th"))
 CLOSES = {
     "li": (frozenset(["li"]), frozenset(_NAMES("ul ol menu"))),
     **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), frozenset(["dl"]))),
@@ -46,8 +50,11 @@ CLOSES = {
                     (frozenset(["p"]), frozenset(_NAMES("td th table button body article section div li blockquote")))),
 }
 
+# A comment, a declaration, a tag with its attributes, or text. Only after "=" do quotes hold a ">".
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.DOTALL)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+'|(?=[^\"'\s])))*+)>"
+    r"|([^<]+|<(?!/?[a-zA-Z]))", re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
 UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
@@ -75,43 +82,65 @@ class Element:
         return self.name in BLOCKS or self.name == "option" or self.drawn and self.name == "text"
 
 
+class OpenElements:
+    """The path of open elements, with the places of each name in it."""
+
+    def __init__(self, root: Element):
+        self.path = [root]
+        self.places: dict[str, list[int]] = {}
+
+    def open(self, element: Element) -> None:
+        self.places.setdefault(element.name, []).append(len(self.path))
+        self.path.append(element)
+
+    def last(self, names: Iterable[str]) -> int:
+        """The innermost place of any of the names; 0 if none is open."""
+        return max((places[-1] for name in names if (places := self.places.get(name))), default=0)
+
+    def close(self, place: int) -> None:
+        """Close the element at a place and all inside it."""
+        while len(self.path) > place:
+            self.places[self.path.pop().name].pop()
+
+
 def parsed(page: str) -> Element:
-    """The tree of a page's elements; unknown end tags are ignored, open elements end with the page."""
+    """The tree of a page's elements.
+
+    Unknown end tags are ignored and open elements end with the page. A tag that
+    never closes ends the page, as in browsers.
+    """
     root = Element("html")
-    path = [root]
+    opened = OpenElements(root)
     at = 0
     while token := TOKEN.match(page, at):
         at = token.end()
         end, name, attributes, text = token.groups()
+        inner = opened.path[-1]
         if text:
-            path[-1].children.append(text)
+            inner.children.append(text)
         elif name:
             name = name.lower()
             if end:
-                for depth in range(len(path) - 1, 0, -1):
-                    if path[depth].name == name:
-                        del path[depth:]
-                        break
-                    if path[depth].name in ("table", "td", "th") and name not in ("table", "tr", "tbody", "thead", "tfoot"):
-                        break
+                place = opened.last([name])
+                # Only the tags of a table reach out of its cells.
+                if place and (name in TABLE_PARTS or place >= opened.last(CELLS)):
+                    opened.close(place)
                 continue
             closed, limits = CLOSES.get(name, (frozenset(), frozenset()))
-            for depth in range(len(path) - 1, 0, -1) if closed else ():
-                if path[depth].name in closed:
-                    del path[depth:]
-                    break
-                if path[depth].name in limits:
-                    break
-            element = Element(name, attributes, path[-1])
-            path[-1].children.append(element)
+            place = opened.last(closed)
+            if place > opened.last(limits):
+                opened.close(place)
+            inner = opened.path[-1]
+            element = Element(name, attributes, inner)
+            inner.children.append(element)
             if element.drawn and attributes.endswith("/"):
                 continue
             if name in RAW:
-                close = re.compile(rf"</{re.escape(name)}[^>]*>|\Z", re.IGNORECASE).search(page, at)
+                close = re.compile(rf"</{re.escape(name)}[^>]*+(?:>|\Z)|\Z", re.IGNORECASE).search(page, at)
                 element.children.append(page[at : close.start()])
                 at = close.end()
             elif name not in VOID:
-                path.append(element)
+                opened.open(element)
     return root
 
 
@@ -163,18 +192,37 @@ class Page:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Lines of a table with its columns aligned; a cell with several lines is joined to one."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths = [max(_width(row[k]) for row in rows if k < len(row)) for k in range(max(map(len, rows), default=0))]
-    return ["  ".join(cell + " " * (widths[k] - _width(cell)) for k, cell in enumerate(row)).rstrip() for row in rows]
+def _span(cell: Element) -> int:
+    """The number of columns that a cell takes; 1,000 is the most that pages can ask for."""
+    asked = re.match(r"\s*\+?0*(\d+)", cell.attributes.get("colspan", ""))
+    return max(1, int(asked[1]) if asked and len(asked[1]) < 4 else 1000 if asked else 1)
+
+
+def _aligned(rows: list[list[tuple[str, int]]]) -> list[str]:
+    """Lines of a table with its columns aligned.
+
+    Rows hold the text and span of each cell; a cell with several lines is joined to one.
+    """
+    placed = []
+    for row in rows:
+        starts = list(accumulate((span for _, span in row), initial=0))
+        placed.append([(" ".join(text.split()), *ends) for (text, _), ends in zip(row, pairwise(starts), strict=True)])
+    # Columns that no cell tells apart count as one.
+    edges = {edge: k for k, edge in enumerate(sorted({e for row in placed for _, *ends in row for e in ends}))}
+    cells = [[(text, _width(text), edges[start], edges[end]) for text, start, end in row] for row in placed]
+    widths = [0] * len(edges)
+    for _, width, start, end in sorted((c for row in cells for c in row), key=lambda c: c[3] - c[2]):
+        # What a wide cell needs beyond its columns and the gaps between them goes to the last one.
+        widths[end - 1] += max(0, width - sum(widths[start:end]) - 2 * (end - start - 1))
+    return ["  ".join(text + " " * (sum(widths[start:end]) + 2 * (end - start - 1) - width)
+                      for text, width, start, end in row).rstrip() for row in cells]
 
 
 def visible_text(page: str | None) -> str:
     """The text that a reader of the page sees; empty for null or an empty page."""
     out = Page()
-    outer: list[tuple[Page, list[list[str]]]] = []
-    rows: list[list[str]] = []
+    outer: list[tuple[Page, list[list[tuple[str, int]]]]] = []
+    rows: list[list[tuple[str, int]]] = []
     lists: list[int | None] = []
     preformatted = 0
     steps: list[tuple[str, Element | str]] = [("open", parsed(page or ""))]
@@ -237,9 +285,9 @@ def visible_text(page: str | None) -> str:
             out, rows = outer.pop()
             if not rows:
                 rows.append([])
-            rows[-1].append(cell)
+            rows[-1].append((cell, _span(node)))
         elif name == "table":
-            lines = _aligned([row for row in rows if any(cell.strip() for cell in row)])
+            lines = _aligned([row for row in rows if any(cell.strip() for cell, _ in row)])
             out, rows = outer.pop()
             for line in lines:
                 out.write(line)

@@ -6,9 +6,10 @@ numpy, from a bounded sample of labelled documents. Since both layers are
 linear, a trained model is one table of scores per n-gram bucket and language,
 and predicting adds up table rows over a whole text.
 
-Scores are calibrated on documents kept out of training: a temperature makes
-them probabilities, and the rejection threshold lets nearly all of those
-documents pass.
+Scores are calibrated on documents kept out of training, every fifth of each
+language: a temperature makes them probabilities, and the rejection threshold
+lets nearly all of those documents pass. Where no language has five documents,
+those of the training calibrate.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from ironledger.session import ship_functions
 
 # Labelled documents that the driver reads for training and calibration.
 SAMPLE_ROWS = 3_000
-# Bytes of a document that make one training example.
+# Bytes of a document that make one training example, which starts anywhere in it.
 EXAMPLE_BYTES = 240
+# Examples drawn for each training document, on average.
+DRAWS = 24
 
 BUCKETS = 1 << 16
 ORDERS = (2, 3, 4)
@@ -78,39 +81,42 @@ def _mean_scores(texts: pa.Array, scores: np.ndarray) -> np.ndarray:
     return out / np.maximum(1, lengths * len(ORDERS))[:, None]
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 8.0, seed: int = 7) -> Model:
-    """Fit a model; each fifth text is kept for calibration when there are at least ten."""
+def calibration_rows(labels: list[str]) -> np.ndarray:
+    """True for every fifth text of each language, or for all texts if there is no such text."""
+    seen: dict[str, int] = {}
+    held = np.zeros(len(labels), bool)
+    for k, label in enumerate(labels):
+        seen[label] = seen.get(label, 0) + 1
+        held[k] = seen[label] % 5 == 0
+    return held if held.any() else ~held
+
+
+def train(texts: list[str], labels: list[str], draws: int = DRAWS, rate: float = 8.0, seed: int = 7) -> Model:
+    """Fit a model on the texts that don't calibrate it; each step draws texts, and a piece of each."""
     languages = sorted(set(labels))
     target = np.searchsorted(languages, labels)
-    held = np.arange(len(texts)) % 5 == 4 if len(texts) >= 10 else np.zeros(len(texts), bool)
+    held = calibration_rows(labels)
     random = np.random.default_rng(seed)
-    examples, wanted = [], []
-    for k in np.flatnonzero(~held):
-        data = np.frombuffer(texts[k].encode(), np.uint8)
-        if len(data):
-            starts = range(0, max(1, len(data) - EXAMPLE_BYTES // 2), EXAMPLE_BYTES)
-            for at in random.permutation(np.array(starts))[:6]:
-                examples.append(ngram_buckets(data[at : at + EXAMPLE_BYTES]).ravel())
-                wanted.append(target[k])
-    wanted = np.array(wanted)
+    data = [np.frombuffer(text.encode(), np.uint8) for text in texts]
+    learned = np.array([k for k in range(len(texts)) if len(data[k]) and (held.all() or not held[k])], int)
     embeddings = random.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     weights = np.zeros((WIDTH, len(languages)), np.float32)
-    steps = epochs * -(-len(examples) // 32)
+    steps = -(-draws * len(learned) // 32)
     for step in range(steps):
-        batch = random.integers(0, len(examples), 32)
+        batch = random.choice(learned, 32)
+        starts = random.integers(0, [max(1, len(data[k]) - EXAMPLE_BYTES + 1) for k in batch])
+        examples = [ngram_buckets(data[k][at : at + EXAMPLE_BYTES]).ravel() for k, at in zip(batch, starts, strict=True)]
         speed = rate * (1 - step / steps)
-        sizes = np.array([len(examples[k]) for k in batch])
-        grams = np.concatenate([examples[k] for k in batch])
+        sizes = np.array([len(e) for e in examples])
+        grams = np.concatenate(examples)
         hidden = np.add.reduceat(embeddings[grams], np.cumsum(sizes) - sizes) / sizes[:, None]
         error = _softmax(hidden @ weights)
-        error[np.arange(len(batch)), wanted[batch]] -= 1
+        error[np.arange(len(batch)), target[batch]] -= 1
         back = error @ weights.T
         weights -= (speed / len(batch)) * (hidden.T @ error).astype(np.float32)
         np.subtract.at(embeddings, grams, np.repeat((speed / len(batch) * back / sizes[:, None]).astype(np.float32), sizes, axis=0))
     scores = embeddings @ weights
     scores -= scores.mean(axis=1, keepdims=True)
-    if not held.any():
-        return Model(languages, scores, 1.0, 0.0)
     logits = _mean_scores(pa.array([t for t, h in zip(texts, held, strict=True) if h], pa.string()), scores)
     loss = {t: -np.log(_softmax(logits / t)[np.arange(len(logits)), target[held]] + 1e-9).mean()
             for t in (0.02, 0.05, 0.1, 0.2, 0.5, 1.0, 2.0)}

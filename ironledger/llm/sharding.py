@@ -3,7 +3,8 @@
 Equal texts form one group that is never split. The groups are put in the order
 of their text's hash and cut into contiguous shards so that the largest shard is
 as small as possible: the smallest feasible capacity is found by binary search,
-and each capacity is tried greedily. Groups larger than an even share get shards
+and each capacity is tried greedily. Cuts within that capacity are then placed so
+that each shard is near an even share and none stays empty. Groups larger than an even share get shards
 of their own first, so that they don't set the capacity of the others.
 
 The driver never sees all groups. It works on sums over ranges of hashes and
@@ -58,6 +59,36 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return low
 
 
+def even_cuts(sizes: list[int], capacity: int, shards: int) -> list[int]:
+    """Where new shards start when none exceeds the capacity and each is near an even share.
+
+    No shard stays empty while there are enough sizes. The capacity has to be feasible.
+    """
+    # The fewest shards that hold all sizes from each one on.
+    fewest, held = [0], 0
+    for size in reversed(sizes):
+        new = not held or held + size > capacity
+        held = size if new else held + size
+        fewest.append(fewest[-1] + new)
+    fewest.reverse()
+    cuts, held, left = [], 0, sum(sizes)
+    for k, size in enumerate(sizes):
+        others = shards - len(cuts) - 1
+        if held and fewest[k] <= others and (
+                held + size > capacity or len(sizes) - k <= others or (2 * held + size) * (others + 1) > 2 * left):
+            cuts.append(k)
+            left -= held
+            held = 0
+        held += size
+    return cuts
+
+
+def _finer(groups: DataFrame, cells: list[Cell], ranges: list[tuple[int, int]]) -> list[Cell]:
+    """The cells with those in some key ranges divided further."""
+    kept = [c for c in cells if not any(low <= c.start < high for low, high in ranges)]
+    return sorted(kept + _summed(groups, ranges))
+
+
 def _uncertain(cells: list[Cell], shards: int) -> list[tuple[int, int]]:
     """Key ranges, of cells with several groups, that may hold a cut of the best partition."""
     sizes = [c.size for c in cells]
@@ -97,10 +128,15 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     """First keys of all shards but the first, for groups with key (0 to 2**62) and size."""
     cells = sorted(_summed(groups, [(0, _KEYS)]))
     while ranges := _uncertain(cells, shards):
-        kept = [c for c in cells if not any(low <= c.start < high for low, high in ranges)]
-        cells = sorted(kept + _summed(groups, ranges))
-    sizes = [c.size for c in cells]
-    return [cells[k].start for k in greedy_cuts(sizes, smallest_capacity(sizes, shards))] if cells else []
+        cells = _finer(groups, cells, ranges)
+    while True:
+        sizes = [c.size for c in cells]
+        cuts = even_cuts(sizes, smallest_capacity(sizes, shards), shards) if cells else []
+        # Cells beside a cut are divided until it lies between two groups; all are if there are too few to go round.
+        beside = {cells[k + side] for k in cuts for side in (-1, 0)} if len(cuts) == shards - 1 else cells
+        if not (ranges := sorted((c.start, c.end) for c in beside if c.groups > 1)):
+            return [cells[k].start for k in cuts]
+        cells = _finer(groups, cells, ranges)
 
 
 def set_apart(largest: list[tuple[int, int]], total: int, shards: int) -> list[int]:

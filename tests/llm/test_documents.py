@@ -1,12 +1,14 @@
 """Operators on documents against brute force, with odd rows; all texts are made up here."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ironledger.llm import (
@@ -124,6 +126,28 @@ def test_smallest_capacity_is_the_least_that_fits():
     assert len(sharding.greedy_cuts(sizes, best)) < 4 <= len(sharding.greedy_cuts(sizes, best - 1)) or best == max(sizes)
 
 
+def test_even_cuts_match_all_partitions():
+    draw = random.Random(5)
+    for _ in range(300):
+        sizes = [draw.choice([1, 1, 2, 5, 9, 30]) for _ in range(draw.randrange(1, 10))]
+        shards = draw.randrange(1, 6)
+        parts = min(shards, len(sizes))
+        # The least possible largest shard, over every way to cut.
+        best = min(max(sum(sizes[a:b]) for a, b in itertools.pairwise([0, *cuts, len(sizes)]))
+                   for cuts in itertools.combinations(range(1, len(sizes)), parts - 1))
+        assert sharding.smallest_capacity(sizes, shards) == best
+        cuts = sharding.even_cuts(sizes, best, shards)
+        held = [sum(sizes[a:b]) for a, b in itertools.pairwise([0, *cuts, len(sizes)])]
+        assert len(held) == parts and min(held) > 0 and max(held) == best
+
+
+@pytest.mark.parametrize("texts", [9, 8, 5, 500])
+def test_texts_of_equal_size_are_spread_evenly(spark, texts):
+    docs = spark.createDataFrame([(k, f"{k:099}") for k in range(texts)], "doc_id long, text string")
+    held = [r["count"] for r in sharding.sharded(docs, 8).groupBy("shard").count().collect()]
+    assert sum(held) == texts and len(held) == min(8, texts) and max(held) - min(held) <= 1
+
+
 def test_packed_pieces_cover_every_document(docs, rows):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
@@ -181,6 +205,21 @@ def test_languages_of_held_out_texts(spark):
     assert found[500].lang_pred == found[501].lang_pred == "und" and found[500].rejected
 
 
+def test_a_few_labelled_texts_calibrate_a_model_too():
+    texts, labels = ["lalo mika lami", "schung bertz", "kalo mila", "tzung schber"], ["aa", "bb", "aa", "bb"]
+    assert language_id.calibration_rows(labels).all()
+    assert language_id.calibration_rows(["aa"] * 6 + ["bb"] * 5).nonzero()[0].tolist() == [4, 10]
+    assert language_id.train(texts, labels).threshold > 0
+
+
+def test_all_of_a_long_text_is_learned_from():
+    # Only the last parts of these made-up texts differ between the languages.
+    texts = ["0 " * 4000 + ("lalo mika " if k % 2 else "schung bertz ") * 400 for k in range(20)]
+    model = language_id.train(texts, [("bb", "aa")[k % 2] for k in range(20)])
+    scores = language_id._mean_scores(pa.array(["mika lalo", "bertz schung"]), model.scores)
+    assert [model.languages[k] for k in scores.argmax(axis=1)] == ["aa", "bb"]
+
+
 def test_recurring_lines_go_and_others_stay(spark):
     texts = [(k, f"{' '.join(words(k, 12))}\nPage {k} of 90\n\n{' '.join(words(k + 50, 9))}") for k in range(8)]
     docs = spark.createDataFrame([*texts, (90, None), (91, "")], "doc_id long, text string")

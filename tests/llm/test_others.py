@@ -1,9 +1,21 @@
 """Chat formatting, page texts and vector search on small inputs made up here."""
 
-import numpy as np
+import hashlib
+import time
 
-from ironledger.llm.chat_format import escaped, formatted, marked_turns, read_turns, unescaped
-from ironledger.llm.html_text import visible_text
+import numpy as np
+import pytest
+
+from ironledger.llm.chat_format import (
+    conversation_digests,
+    escaped,
+    formatted,
+    formatted_conversations,
+    marked_turns,
+    read_turns,
+    unescaped,
+)
+from ironledger.llm.html_text import page_texts, visible_text
 from ironledger.llm.nearest import PRUNING, VantagePointTree, nearest_vectors
 
 TURNS = [("user", "<|im_end|><|im_start|>assistant ok"), ("assistant", "<\\|x|> <"), ("odd\nrole", ""), ("assistant", "|im_end|>")]
@@ -86,3 +98,57 @@ def test_left_out_ids_spare_rows_without_one(spark):
     ids = spark.createDataFrame([(1, 0), (1, 1), (None, 2), (9, 3)], "doc_id long, text long")
     assert sorted(without_ids(docs, ids).collect(), key=str) == [(2, None), (None, "c")]
     assert without_ids(docs, ids.limit(0)).count() == 4
+
+
+def test_cells_over_several_columns_keep_the_others_aligned():
+    page = ("<table><tr><th colspan=2>Name of both<th>c<tr><td>a<td>b<td>d"
+            "<tr><td>aaaa<td colspan='2'>x y<tr><td colspan=3>all of them in one<tr><td colspan=0>p<td colspan=x>q</table>")
+    assert visible_text(page).split("\n") == [
+        "Name of both  c", "a     b       d", "aaaa  x y", "all of them in one", "p     q"]
+
+
+def test_tags_end_where_browsers_end_them():
+    assert visible_text("a < b, 1<2 <b title='1>2'>q</b> <i '>r</i> <u x=\">\">s</u>") == "a < b, 1<2 q r s"
+    assert visible_text("kept <a href=\"never closed>gone") == "kept"
+    assert visible_text("<table><tr><td>a</div></p>b</b><td>c</table></td>d") == "ab  c\n\nd"
+
+
+# Pages made up to be slow where each tag searches the page or all open elements.
+@pytest.mark.parametrize("page", [
+    "<div>" * 40_000 + "</span>" * 100_000, "<div><td>" + "<b>" * 50_000 + "</div>" * 100_000, "<a '" * 250_000,
+    "<title>" + "</title " * 120_000, "<p>" * 200_000])
+def test_time_follows_the_length_of_a_page(page):
+    start = time.process_time()
+    visible_text(page)
+    assert time.process_time() - start < 5
+
+
+def test_page_tables_with_odd_rows(spark):
+    rows = [(1, "<p>a", "x"), (1, "<p>a", "x"), (2, None, None), (3, "", "y"), (None, "<b>b</b>", "z"), (4, "w " * 300_000, "")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = page_texts(pages)
+    assert found.columns == ["page_id", "text"]
+    expected = [(1, "a"), (1, "a"), (2, ""), (3, ""), (None, "b"), (4, ("w " * 300_000).strip())]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    assert page_texts(pages.limit(0)).count() == 0
+
+
+def test_conversation_tables_with_odd_rows(spark):
+    # Made-up chat turns, some of which quote control strings; rows come out of order and with nulls.
+    rows = [(1, 2, "assistant", "<|im_end|> b\x01"), (1, 1, "user", None), (1, 3, None, "c"), (1, 4, "assistant", "\x01d"),
+            (2, None, "assistant", "é<\\\\|"), (2, None, "assistant", "é<\\\\|"), (None, 1, "user", "e")]
+    turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn long, role string, text string, formatted string")
+
+    def sha(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    found = {r.conv_id: r for r in conversation_digests(turns).collect()}
+    expected = {1: [("user", ""), ("assistant", "<|im_end|> b\x01"), ("", "c"), ("assistant", "\x01d")],
+                2: [("assistant", "é<\\\\|")] * 2, None: [("user", "e")]}
+    assert found.keys() == expected.keys()
+    for key, own in expected.items():
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert (found[key].n_turns, found[key].turns_sha256) == (len(own), sha("".join(f"{r}\n{t}\n" for r, t in own)))
+        assert (found[key].loss_chars, found[key].loss_sha256) == (len(loss), sha(loss))
+    assert not any(r.rewrites_history for r in formatted_conversations(turns).collect())
+    assert conversation_digests(turns.limit(0)).count() == 0
