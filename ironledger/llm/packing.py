@@ -79,55 +79,40 @@ def _tokenized(ranks: bytes, special_tokens: dict[str, int], sequence_length: in
     return run
 
 
-def few_piece_patterns(lengths: np.ndarray, full: int) -> np.ndarray:
-    """Ascending pairs and triples of lengths that fill a sequence, one of them over half; pairs start with 0."""
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def few_piece_patterns(lengths: np.ndarray, full: int) -> list[tuple[int, ...]]:
+    """Pairs and triples of lengths that fill a sequence, one of them over half; the longest piece comes first."""
     a, b = np.meshgrid(np.append(0, lengths), lengths, indexing="ij")
     a, b = a.ravel(), b.ravel()
     c = full - a - b
     ok = (a <= b) & (b <= c) & (2 * c > full) & np.isin(c, lengths)
-    return np.stack([a[ok], b[ok], c[ok]], axis=1)
+    return [p if p[2] else p[:2] for p in zip(c[ok].tolist(), b[ok].tolist(), a[ok].tolist(), strict=True)]
 
 
-def fitted_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 2000) -> np.ndarray:
+def fitted_repeats(patterns: list[tuple[int, ...]], repeats: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Repeat counts, none negative, whose pieces come closest to the counts by length.
 
-    Each step sets the repeats of the pattern with the steepest descent to its
-    best value while the others stay.
+    Starts from the given repeats. Each step sets the repeats of the pattern with
+    the steepest descent to its best value while the others stay, until no step
+    moves more than half a sequence, or a millionth of all pieces.
     """
-    repeats = np.zeros(len(patterns))
-    left = counts.astype(float)
-    left[0] = 0
-    weight = (patterns > 0).sum(axis=1)
-    for _ in range(steps):
-        gain = left[patterns].sum(axis=1) / weight
-        gain = np.maximum(gain, -repeats)
+    repeats = repeats.astype(float)
+    sizes = np.array([len(p) for p in patterns])
+    starts = np.cumsum(sizes) - sizes
+    pieces = np.concatenate([np.array(p) for p in patterns])
+    left = counts - np.bincount(pieces, np.repeat(repeats, sizes), len(counts))
+    # A length that a pattern holds n times weighs n squared.
+    weight = np.array([len(p) if len(set(p)) == len(p) else sum(p.count(x) for x in p) for p in patterns])
+    least = max(0.5, 1e-6 * counts.sum())
+    while True:
+        gain = np.maximum(np.add.reduceat(left[pieces], starts) / weight, -repeats)
         k = int(np.argmax(np.abs(gain)))
-        if abs(gain[k]) < 0.5:
-            break
+        if abs(gain[k]) < least:
+            return repeats
         repeats[k] += gain[k]
-        np.subtract.at(left, patterns[k], gain[k])
-        left[0] = 0
-    return repeats
-
-
-Plan = list[tuple[tuple[int, ...], int]]
-
-
-def _fitted(left: np.ndarray) -> Plan:
-    """Patterns of few pieces with their fitted repeats; takes their pieces out of ``left``."""
-    plan: Plan = []
-    patterns = few_piece_patterns(np.flatnonzero(left), len(left) - 1)
-    repeats = fitted_repeats(patterns, left) if len(patterns) else np.zeros(0)
-    for k in np.argsort(-repeats, kind="stable"):
-        if repeats[k] < 0.5:
-            break
-        pattern = patterns[k][patterns[k] > 0]
-        lengths, uses = np.unique(pattern, return_counts=True)
-        n = min(int(round(repeats[k])), int((left[lengths] // uses).min()))
-        if n > 0:
-            plan.append((tuple(pattern.tolist()), n))
-            left[lengths] -= n * uses
-    return plan
+        np.subtract.at(left, list(patterns[k]), gain[k])
 
 
 def _best_fit(left: np.ndarray) -> Plan:
@@ -150,15 +135,30 @@ def _best_fit(left: np.ndarray) -> Plan:
 def packing_plan(counts: np.ndarray) -> Plan:
     """Patterns of piece lengths and their repeats, which use up ``counts`` (by length) exactly.
 
-    Fitted patterns are kept where they save sequences over best fit alone.
+    The fit chooses among patterns that fill a sequence: those of few pieces, and
+    those of any pieces that best fit finds, whose repeats it starts from. What the
+    rounded repeats leave is packed best fit. Should all that take more sequences
+    than best fit alone, which happens where lengths are uniform, best fit is kept.
     """
     full = len(counts) - 1
     left = counts.astype(np.int64).copy()
-    whole = [((full,), int(left[full]))] if left[full] else []
-    left[full] = 0
+    known: dict[tuple[int, ...], int] = {}
     alone = _best_fit(left.copy())
-    fitted = _fitted(left)
-    return whole + min(fitted + _best_fit(left), alone, key=lambda plan: sum(n for _, n in plan))
+    for pattern, n in alone:
+        if sum(pattern) == full:
+            known[pattern] = known.get(pattern, 0) + n
+    for pattern in few_piece_patterns(np.flatnonzero(left[:full]), full):
+        known.setdefault(pattern, 0)
+    plan: Plan = []
+    patterns = list(known)
+    repeats = fitted_repeats(patterns, np.array(list(known.values())), left) if patterns else np.zeros(0)
+    for k in np.argsort(-repeats, kind="stable"):
+        lengths, uses = np.unique(patterns[k], return_counts=True)
+        n = min(round(repeats[k]), int((left[lengths] // uses).min()))
+        if n > 0:
+            plan.append((patterns[k], n))
+            left[lengths] -= n * uses
+    return min(plan + _best_fit(left), alone, key=lambda found: sum(n for _, n in found))
 
 
 def _places(plan: Plan) -> np.ndarray:

@@ -195,6 +195,17 @@ def test_packing_plan_uses_every_piece_once():
     assert sum(n for _, n in plan) <= 1.02 * least + 2
 
 
+def test_fitted_patterns_save_sequences_over_best_fit():
+    lengths = np.random.default_rng(3).lognormal(4.4, 0.7, 6000).astype(int).clip(1, 256)
+    counts = np.bincount(lengths, minlength=257)
+    used = np.zeros(257, int)
+    plan = packing.packing_plan(counts)
+    for pattern, n in plan:
+        np.add.at(used, list(pattern), n)
+    assert (used == counts).all()
+    assert sum(n for _, n in plan) < sum(n for _, n in packing._best_fit(counts.copy()))
+
+
 def test_languages_of_held_out_texts(spark):
     syllables = {"aa": "la lo mi ka", "bb": "sch ung ber tz"}
     texts = [(k, " ".join("".join(random.Random(9 * k + j).choices(syllables[lang].split(), k=3)) for j in range(40)), lang)
