@@ -88,6 +88,31 @@ def test_benchmark_matches_match_a_scan(spark, docs, rows):
     assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.collect()), key=key) == sorted(expected, key=key)
 
 
+@pytest.mark.parametrize("block_bytes", [30, 1_000_000])
+def test_passages_with_words_out_of_place_are_near(spark, block_bytes):
+    item = [f"w{k}" for k in range(13)]
+    swapped = [*item[:4], item[5], item[4], *item[6:]]
+    far = [*item[:2], item[9], *item[3:9], item[2], *item[10:]]
+    texts = [(1, item), (2, ["x", *swapped, "x"]), (3, far), (4, item[:12]), (5, [*swapped, *item]), (6, [*item, *item])]
+    docs = spark.createDataFrame([(k, " ".join(own)) for k, own in texts], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(item)), ("b", "other words of another item"), ("c", " ".join(item))], "item_id string, text string")
+    index = decontamination.positional_index(docs)
+
+    def found(slop):
+        rows = decontamination.search(index, items, slop=slop, block_bytes=block_bytes).collect()
+        return {r.doc_id: (r.n_hit, r["items"], r.near_items, [tuple(s) for s in r.spans]) for r in rows}
+
+    both, exact = ["a", "c"], found(0)
+    assert exact[1] == (13, both, [], exact[1][3]) and set(exact[1][3]) == {(0, 13)}
+    assert exact[5][:3] == (13, both, []) and set(exact[5][3]) == {(13, 26)}
+    assert exact[6][0] == 26
+    assert all(exact[k] == (0, [], [], []) for k in (2, 3, 4))
+    near = found(1)
+    assert near[2] == (0, [], both, [])
+    assert all(near[k] == exact[k] for k in (1, 3, 4, 5, 6))
+    assert found(7)[3] == (0, [], both, [])
+
+
 def test_repeated_text_is_removed_like_in_a_scan(spark):
     passage = " ".join(words(5, 60))
     texts = [(1, "ab" * 400), (2, passage), (3, "start " + passage + " end"), (4, None), (5, "x" * 99), (6, "x" * 350), (7, passage), (8, "é" * 99)]
