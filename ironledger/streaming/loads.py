@@ -27,10 +27,19 @@ VOLUME = "decimal(33,4)"
 BEFORE = "before-stream"
 
 
+# A batch takes as many waiting files as fit: each batch has a cost of its own, which many small files would multiply.
+BATCH_BYTES = 1 << 30
+
 # Keeps what a stream remembers on disk: the rows seen so far outgrow an executor's memory.
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _arriving(spark: SparkSession, schema, source: str, files_per_batch: int | None) -> DataFrame:
+    """The files of a folder (or glob) as a stream, in batches of a number of files or else of a size."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     conf, store = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
     former = conf.get(store)
@@ -49,7 +58,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def log_weeks(model: Model) -> DataFrame:
     """The week of every log of a known exercise, with the totals of the sets in its packed text."""
-    logs = model.exercise_logs.join(model.exercises.select(*A, "eid"), [*A, "eid"], "left_semi")
+    logs = model.exercise_logs.join(model.base_exercises.select(*A, "eid"), [*A, "eid"], "left_semi")
     text = with_set_metrics(expand_packed_sets(logs)).groupBy(*A, "exercise_log_id").agg(
         F.sum("volume").alias("text_volume"), F.sum("reps").alias("text_reps"), F.count("*").alias("text_sets"))
     weeks = logs.select(*A, F.col("id").alias("exercise_log_id"), week_of(F.col("workout_date")).alias("week"))
@@ -138,7 +147,7 @@ def weekly_volume_batch(state: BucketedTables, logs: BucketedTables):
 
 
 def stream_weekly_volume(spark: SparkSession, set_rows_source: str, landed: Landed, lookups: Lookups,
-                         state_root: str, files_per_batch: int = 1) -> DataFrame:
+                         state_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Weekly working volume kept current while set rows stream in.
 
     ``set_rows_source`` is a folder (or glob) where set-row files land. The other
@@ -160,8 +169,7 @@ def stream_weekly_volume(spark: SparkSession, set_rows_source: str, landed: Land
         start = state.begin(set())
         start.write("weeks", first.select(*A, F.lit(None).cast("string").alias("export_id"), "week", *first.columns[2:]))
         start.commit(BEFORE)
-    stream = spark.readStream.schema(landed.rows("set_log_rows").schema).option(
-        "maxFilesPerTrigger", files_per_batch).parquet(set_rows_source)
+    stream = _arriving(spark, landed.rows("set_log_rows").schema, set_rows_source, files_per_batch)
     _run(first_arrivals(stream), weekly_volume_batch(state, logs), f"{state_root}/_checkpoint")
     return weekly_totals(state.tables()["weeks"])
 
@@ -203,9 +211,9 @@ def export_merge_batch(spark: SparkSession, state: BucketedTables, lookups: Look
 
 
 def export_stream_load(spark: SparkSession, files_source: str, schema, lookups: Lookups,
-                       state_root: str, files_per_batch: int = 1) -> dict[str, DataFrame]:
+                       state_root: str, files_per_batch: int | None = 1) -> dict[str, DataFrame]:
     """Merge export files into stored tables as they arrive; returns the final tables."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files_source)
+    stream = _arriving(spark, schema, files_source, files_per_batch)
     state = BucketedTables(spark, f"{state_root}/state")
     _run(stream, export_merge_batch(spark, state, lookups), f"{state_root}/_checkpoint")
     return state.tables()

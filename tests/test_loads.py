@@ -3,6 +3,8 @@
 import datetime as dt
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from golden import GOLDEN_EXPORT, files_frame, golden_files, lookups
 from ironledger.plans import pipeline, views
 from ironledger.plans.buckets import BucketedTables
@@ -175,3 +177,16 @@ def test_a_streamed_batch_leaves_other_athletes_totals_alone(spark):
     after = {(r.bucket, r.path) for r in state.listing() if r.path}
     assert {x for x in before if x[0] not in own} == {x for x in after if x[0] not in own} != set()
     assert not {x for x in before if x[0] in own} & after
+
+
+def test_waiting_set_rows_are_streamed_together(spark):
+    landed = pipeline.landed_from_files(golden_files(spark), stage=True)
+    source, root = scratch_path(spark, "t-set-files"), scratch_path(spark, "t-set-batch")
+    rows = landed.rows("set_log_rows")
+    for k in range(2):
+        rows.filter(F.col("row_no") % 2 == k).coalesce(1).write.mode("append").parquet(source)
+    streamed = loads.stream_weekly_volume(spark, source, landed, lookups(spark), root)
+    expected = views.weekly_volume(Model(landed, lookups(spark)).wide_sets).select(*streamed.columns)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
+    state = BucketedTables(spark, f"{root}/state")
+    assert state.has_tag("batch-0") and not state.has_tag("batch-1")
