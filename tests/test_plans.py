@@ -1,8 +1,11 @@
 """Plan shape: no pairwise joins, no Python outside the CSV reader."""
 
+from dataclasses import replace
+
 import pytest
 
 from golden import golden_model
+from ironledger.operators.sets import unify_sets
 from ironledger.plans import dashboard, insights, quality, views
 from ironledger.session import materialize
 
@@ -54,3 +57,11 @@ def test_sets_are_summed_up_before_they_are_dealt_out(spark, m):
         scan = next(k for k, line in enumerate(plan) if "FileScan" in line and "weight_lbs" in line)
         exchange = max(k for k in range(scan) if "Exchange" in plan[k])
         assert any("functions=[partial_" in line for line in plan[exchange:scan]), "\n".join(plan)
+
+
+def test_set_rows_are_read_and_dealt_out_once(spark, m):
+    tables = {name: materialize(m.landed.rows(name), f"t-{name}") for name in ("set_log_rows", "exercise_log_rows")}
+    landed = replace(m.landed, tables={**m.landed.tables, **tables})
+    plan = unify_sets(landed, materialize(m.exercise_logs, "t-logs"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2, plan
+    assert plan.count("Window [row_number()") == 1, plan
