@@ -72,7 +72,8 @@ def export_sections(files: DataFrame) -> DataFrame:
     """
     text = _normalised_text(F.col("body"))
     chunks = F.split(text, BANNER.replace("(.+?)", ".+?"))
-    df = files.select(*FILE_KEY, section_names(F.col("body")).alias("_names"), chunks.alias("_chunks"))
+    # A small table file can hold many exports: they are dealt out, or one task would cut and parse them all.
+    df = files.select(*FILE_KEY, "body").hint("rebalance").select(*FILE_KEY, section_names(F.col("body")).alias("_names"), chunks.alias("_chunks"))
     # Chunk 0 precedes the first banner; chunk i+1 follows banner i.
     sections = F.filter(
         F.transform(

@@ -211,7 +211,7 @@ def export_merge_batch(spark: SparkSession, state: BucketedTables, lookups: Look
 
 
 def export_stream_load(spark: SparkSession, files_source: str, schema, lookups: Lookups,
-                       state_root: str, files_per_batch: int | None = 1) -> dict[str, DataFrame]:
+                       state_root: str, files_per_batch: int | None = None) -> dict[str, DataFrame]:
     """Merge export files into stored tables as they arrive; returns the final tables."""
     stream = _arriving(spark, schema, files_source, files_per_batch)
     state = BucketedTables(spark, f"{state_root}/state")

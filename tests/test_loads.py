@@ -179,6 +179,25 @@ def test_a_streamed_batch_leaves_other_athletes_totals_alone(spark):
     assert not {x for x in before if x[0] in own} & after
 
 
+def test_waiting_files_are_streamed_together(spark):
+    # Made up: three exports of one athlete, of which the last to arrive is the oldest.
+    arrived = [(1, 5), (2, 6), (1, 7)]
+    bodies = [GOLDEN_EXPORT, GOLDEN_EXPORT.replace("1,7,1800,900,1704103200", "1,7,2400,900,1704103200"),
+              GOLDEN_EXPORT.replace("3,7,0,0,1705917600", "3,7,0,0,1705917600\n9,7,60,0,1705917600")]
+    files = files_frame(spark, [(7, f"athlete_id=7/export_2024-0{month}-01.csv", dt.datetime(2024, 3, day), body)
+                                for (month, day), body in zip(arrived, bodies)])
+    source = scratch_path(spark, "t-exports")
+    for _, day in arrived:
+        files.filter(F.dayofmonth("received_at") == day).coalesce(1).write.mode("append").parquet(source)
+    found = {}
+    for name, number in (("together", None), ("singly", 1)):
+        root = scratch_path(spark, f"t-{name}")
+        tables = loads.export_stream_load(spark, source, files.schema, lookups(spark), root, number)
+        found[name] = {n: sorted(map(tuple, tables[n].collect()), key=str) for n in TABLES}
+        assert BucketedTables(spark, f"{root}/state").latest_version() == (3 if number else 1)
+    assert found["together"] == found["singly"]
+
+
 def test_waiting_set_rows_are_streamed_together(spark):
     landed = pipeline.landed_from_files(golden_files(spark), stage=True)
     source, root = scratch_path(spark, "t-set-files"), scratch_path(spark, "t-set-batch")
