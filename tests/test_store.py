@@ -1,5 +1,8 @@
 """Stored typed tables: each is built when a view first reads it."""
 
+import pytest
+
+from golden import golden_model
 from ironledger import jobs
 from ironledger.plans.warehouse import Warehouse
 
@@ -9,14 +12,20 @@ def stored_names(spark, m):
     return {name for name in names if Warehouse(spark, f"{m.root}/{name}").tables()}
 
 
-def test_a_view_builds_only_the_tables_it_reads(spark, tmp_path):
-    from golden import golden_model
+@pytest.fixture(scope="module")
+def m(spark):
+    return golden_model(spark)
+
 
-    m = golden_model(spark)
+def land(m, tmp_path):
     for name, rows in m.landed.tables.items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
     for name, rows in (("muscle_seed", m.lookups.seed), ("label_overrides", m.lookups.overrides), ("label_rules", m.lookups.rules)):
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+
+def test_a_view_builds_only_the_tables_it_reads(spark, m, tmp_path):
+    land(m, tmp_path)
     store = jobs.stored(spark, str(tmp_path))
     assert jobs.note_annotations(spark, str(tmp_path)).count() == m.notes.count()
     assert stored_names(spark, store) == {"notes"}
@@ -25,3 +34,9 @@ def test_a_view_builds_only_the_tables_it_reads(spark, tmp_path):
     facts = jobs.stored(spark, str(tmp_path)).set_facts
     assert sorted(map(tuple, facts.select(*m.set_facts.columns).collect()), key=str) == sorted(
         map(tuple, m.set_facts.collect()), key=str)
+
+
+def test_violations_are_found_in_stored_tables(spark, m, tmp_path):
+    land(m, tmp_path)
+    jobs.constraint_violations(spark, str(tmp_path)).collect()
+    assert {"sets", "exercises", "exercise_logs", "orphan_set_rows"} <= stored_names(spark, jobs.stored(spark, str(tmp_path)))
