@@ -7,7 +7,7 @@ import pytest
 from golden import golden_model
 from ironledger.operators.sets import unify_sets
 from ironledger.plans import dashboard, insights, quality, views
-from ironledger.session import materialize
+from ironledger.session import configure, materialize
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -65,3 +65,7 @@ def test_set_rows_are_read_and_dealt_out_once(spark, m):
     plan = unify_sets(landed, materialize(m.exercise_logs, "t-logs"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 2, plan
     assert plan.count("Window [row_number()") == 1, plan
+
+
+def test_small_partitions_are_joined_up_to_16_mb_a_task(spark):
+    assert configure(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
