@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from golden import golden_model
+from ironledger import jobs
 from ironledger.operators.sets import unify_sets
 from ironledger.plans import dashboard, insights, quality, views
 from ironledger.session import configure, materialize
@@ -69,3 +70,8 @@ def test_set_rows_are_read_and_dealt_out_once(spark, m):
 
 def test_small_partitions_are_joined_up_to_16_mb_a_task(spark):
     assert configure(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_newest_exports_are_parsed_once(spark, data_root):
+    plan = jobs._newest_file_model(spark, f"{data_root}/sf0.001").sets._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan
