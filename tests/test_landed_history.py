@@ -10,7 +10,7 @@ from ironledger import jobs
 from ironledger.plans.warehouse import Warehouse
 from ironledger.reference_sql import reference_queries
 from ironledger.session import scratch_path
-from ironledger.sources.landed import LOOKUP_TABLES, SECTION_TABLES
+from ironledger.sources.landed import LOOKUP_TABLES, SECTION_TABLES, latest_export
 
 PARTS = ("table_counts", "date_span", "set_source_stats", "renamed_exercises", "epley_crosscheck", "quality_gates")
 COUNTED = ("sessions", "exercise_logs", "sets", "exercises", "records", "bodyweight", "notes", "custom_exercises")
@@ -87,3 +87,19 @@ def test_exercise_popularity_counts_what_athletes_log(spark, data_dir):
     names = {r.eid: r.exercise_name for r in spark.read.parquet(f"{data_dir}/muscle_seed.parquet").collect()}
     expected = [(eid, names.get(eid), len(athletes[eid]), logs[eid], set_rows[eid], k) for k, eid in enumerate(order, 1)]
     assert [tuple(r) for r in jobs.exercise_popularity(spark, data_dir).orderBy("rank").collect()] == expected
+
+
+def test_rows_are_not_dealt_out_to_find_the_newest_exports(spark, tmp_path):
+    """A short list of newest exports is broadcast, however large the landed table is."""
+    rows = spark.range(20000).selectExpr("id % 3 as athlete_id", "concat('export_', id % 2) as export_id", "id as row_no")
+    rows.write.parquet(f"{tmp_path}/rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        newest = latest_export(spark.read.parquet(f"{tmp_path}/rows"))
+        plan = newest._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan, plan
+        assert {r[0] for r in newest.select("export_id").distinct().collect()} == {"export_1"}
+        assert newest.count() == 10000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
