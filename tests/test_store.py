@@ -40,3 +40,10 @@ def test_violations_are_found_in_stored_tables(spark, m, tmp_path):
     land(m, tmp_path)
     jobs.constraint_violations(spark, str(tmp_path)).collect()
     assert {"sets", "exercises", "exercise_logs", "orphan_set_rows"} <= stored_names(spark, jobs.stored(spark, str(tmp_path)))
+
+
+def test_exercise_names_are_found_once(spark, m, tmp_path):
+    land(m, tmp_path)
+    store = jobs.stored(spark, str(tmp_path))
+    jobs.strength_leaderboard(spark, str(tmp_path)).collect()
+    assert Warehouse(spark, f"{store.root}/latest_names").tables()["latest_names"].count() == m.latest_names.count()
