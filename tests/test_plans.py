@@ -68,6 +68,10 @@ def test_set_rows_are_read_and_dealt_out_once(spark, m):
     assert plan.count("Window [row_number()") == 1, plan
 
 
+def test_a_task_reads_at_most_32_mb_of_a_file(spark):
+    assert configure(spark).conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
 def test_small_partitions_are_joined_up_to_16_mb_a_task(spark):
     assert configure(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
