@@ -72,6 +72,15 @@ def test_a_task_reads_at_most_32_mb_of_a_file(spark):
     assert configure(spark).conf.get("spark.sql.files.maxPartitionBytes") == "32m"
 
 
+def summed_texts(df):
+    """Aggregates that carry text along, which needs a sort and shuffles names."""
+    return [x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(" in x and "any_value" in x]
+
+
+def test_totals_carry_no_text(m):
+    assert not summed_texts(views.exercise_totals(m.exercise_days, m.exercises))
+
+
 def test_small_partitions_are_joined_up_to_16_mb_a_task(spark):
     assert configure(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
