@@ -81,6 +81,12 @@ def test_totals_carry_no_text(m):
     assert not summed_texts(views.exercise_totals(m.exercise_days, m.exercises))
 
 
+def test_sets_meet_bodyweights_before_labels(m):
+    plan = m.sets_relative._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [line for line in plan if " Join " in line or line.startswith("Join ")]
+    assert "eid" in joins[0] and "workout_date" not in joins[0] and "workout_date" in joins[1], joins
+
+
 def test_small_partitions_are_joined_up_to_16_mb_a_task(spark):
     assert configure(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
