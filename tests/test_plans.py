@@ -87,6 +87,10 @@ def test_sets_meet_bodyweights_before_labels(m):
     assert "eid" in joins[0] and "workout_date" not in joins[0] and "workout_date" in joins[1], joins
 
 
+def test_weekly_scores_carry_no_text(m):
+    assert not summed_texts(m.rel_strength_week)
+
+
 def test_small_partitions_are_joined_up_to_16_mb_a_task(spark):
     assert configure(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
