@@ -36,6 +36,13 @@ def test_a_view_builds_only_the_tables_it_reads(spark, m, tmp_path):
         map(tuple, m.set_facts.collect()), key=str)
 
 
+@pytest.mark.parametrize("job", [jobs.learned_muscle_labels])
+def test_jobs_that_need_little_of_a_table_build_none(spark, tmp_path, job):
+    land(golden_model(spark, seed=[(1, "Bench Press", "chest", "push", True), (2, "Squat", "quads", "legs", True)]), tmp_path)
+    job(spark, str(tmp_path)).collect()
+    assert stored_names(spark, jobs.stored(spark, str(tmp_path))) == set()
+
+
 def test_violations_are_found_in_stored_tables(spark, m, tmp_path):
     land(m, tmp_path)
     jobs.constraint_violations(spark, str(tmp_path)).collect()
