@@ -88,13 +88,18 @@ class Change:
         self.schemas: dict[str, T.StructType] = {}
         self.paths: dict[str, dict[int, list[str]]] = defaultdict(lambda: defaultdict(list))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table's replaced buckets and return them read back."""
+    def write(self, name: str, df: DataFrame, lie_together: bool = False) -> DataFrame:
+        """Add rows to a table's replaced buckets and return them read back.
+
+        ``lie_together`` says that rows come straight from files of their buckets and needn't be dealt out.
+        """
         folder = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
         keys = [k for k in CLUSTER_KEYS.get(name, ["athlete_id"]) if k in df.columns]
         rows = df.withColumn("_bucket", self.state.bucket())
-        # Small buckets share tasks and a large one is split, as their sizes turn out.
-        rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *keys).write.partitionBy("_bucket").parquet(folder)
+        if not lie_together:
+            # Small buckets share tasks and a large one is split, as their sizes turn out.
+            rows = rows.hint("rebalance", "_bucket")
+        rows.sortWithinPartitions("_bucket", *keys).write.partitionBy("_bucket").parquet(folder)
         self.schemas[name] = df.schema
         written = self.state.spark.read.schema(T.StructType([*df.schema, T.StructField("_bucket", T.IntegerType())])).parquet(folder)
         paths = {row[0]: f"{folder}/_bucket={row[0]}" for row in written.select("_bucket").distinct().collect()}

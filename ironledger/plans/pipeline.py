@@ -20,7 +20,7 @@ from ironledger.operators import merge
 from ironledger.operators.labels import enrich_exercises, merge_muscle_map
 from ironledger.operators.sets import SET_COLUMNS
 from ironledger.plans import quality
-from ironledger.plans.buckets import BucketedTables
+from ironledger.plans.buckets import BucketedTables, Change
 from ironledger.plans.model import TYPED_TABLES, Model
 from ironledger.plans.warehouse import Warehouse
 from ironledger.sources.exports import FILE_KEY, export_sections, records_to_landed, section_records
@@ -179,6 +179,22 @@ def _classify(base: DataFrame, lookups: Lookups) -> DataFrame:
     return classify_exercises(base, lookups.rules)
 
 
+def merge_into_buckets(change: Change, target: dict[str, DataFrame], files: DataFrame, lookups: Lookups,
+                       arrival_first: bool = False) -> dict[str, DataFrame]:
+    """Write the replaced buckets with the files merged in; returns the rows of the files' athletes.
+
+    Only these are compared with the files. Others in the same buckets are copied as they are.
+    """
+    # Written first, so that Spark knows how short the list is and sends it to the rows.
+    athletes = materialize(files.select(*A).distinct(), "merged-athletes")
+    own = {name: target[name].join(athletes, A, "left_semi") for name in TYPED_TABLES}
+    merged = merge_files(own, files, lookups, arrival_first)
+    merged = {name: change.write(name, rows) for name, rows in merged.items()}
+    for name in TYPED_TABLES:
+        change.write(name, target[name].join(athletes, A, "left_anti"), lie_together=True)
+    return merged
+
+
 def incremental_upsert_load(files: DataFrame, lookups: Lookups, state: BucketedTables) -> DataFrame:
     """Merge all export files into the stored tables, gate the athletes they touch, publish, count.
 
@@ -186,8 +202,7 @@ def incremental_upsert_load(files: DataFrame, lookups: Lookups, state: BucketedT
     """
     touched = files.select(*A).distinct()
     change = state.begin(state.buckets_of(touched))
-    merged = merge_files(state.tables(change.buckets), files, lookups)
-    merged = {name: change.write(name, df) for name, df in merged.items()}
+    merged = merge_into_buckets(change, state.tables(change.buckets), files, lookups)
     failing = materialize(gates(touched, merged).filter("not ok").select(*A), "failing")
     change.take_back(failing, TYPED_TABLES)
     change.commit("incremental_upsert_load")

@@ -16,7 +16,7 @@ from ironledger.functions.metrics import week_of
 from ironledger.operators.sets import expand_packed_sets, typed_set_rows, with_set_metrics
 from ironledger.plans.buckets import BucketedTables
 from ironledger.plans.model import Model
-from ironledger.plans.pipeline import gates, landed_from_files, merge_files, model_tables
+from ironledger.plans.pipeline import gates, landed_from_files, merge_into_buckets, model_tables
 from ironledger.plans.views import is_working
 from ironledger.session import materialize
 from ironledger.sources.landed import Landed, Lookups, keep_last
@@ -198,8 +198,7 @@ def export_merge_batch(spark: SparkSession, state: BucketedTables, lookups: Look
         target = state.tables(change.buckets) or _empty_tables(batch, lookups)
         seen = target.get("merged_files", files.select(*file_key).limit(0))
         fresh = files.join(seen, file_key, "left_anti")
-        merged = merge_files(target, fresh.drop("body_sha"), lookups, arrival_first=True)
-        merged = {name: change.write(name, df) for name, df in merged.items()}
+        merged = merge_into_buckets(change, target, fresh.drop("body_sha"), lookups, arrival_first=True)
         change.write("merged_files", seen.unionByName(fresh.select(*file_key)))
         athletes = fresh.select(*A).distinct()
         change.write("gate_results", gates(athletes, merged))

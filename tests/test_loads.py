@@ -87,6 +87,24 @@ def test_a_batch_touches_only_its_athletes_buckets(spark):
     assert [r for r in snapshot(state)["sessions"] if r[0] != 3] == [r for r in rows["sessions"] if r[0] != 3]
 
 
+def test_only_athletes_with_files_are_merged(spark, monkeypatch):
+    state = BucketedTables(spark, scratch_path(spark, "t-own"), buckets=1)
+
+    def export(athlete, month):
+        return (athlete, f"athlete_id={athlete}/export_2024-0{month}-01.csv", dt.datetime(2024, 1, 23), GOLDEN_EXPORT)
+
+    pipeline.full_refresh_load(spark, files_frame(spark, [export(k, 1) for k in range(4)]), lookups(spark), state)
+    before, met, merge_files = snapshot(state), set(), pipeline.merge_files
+
+    def watched(target, *rest):
+        met.update(r[0] for rows in target.values() for r in rows.select("athlete_id").distinct().collect())
+        return merge_files(target, *rest)
+
+    monkeypatch.setattr(pipeline, "merge_files", watched)
+    pipeline.incremental_upsert_load(files_frame(spark, [export(3, 2)]), lookups(spark), state)
+    assert met == {3} and snapshot(state) == before
+
+
 def test_stream_weekly_volume_equals_batch(spark, data_root):
     from ironledger import jobs
 
