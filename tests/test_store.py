@@ -36,7 +36,7 @@ def test_a_view_builds_only_the_tables_it_reads(spark, m, tmp_path):
         map(tuple, m.set_facts.collect()), key=str)
 
 
-@pytest.mark.parametrize("job", [jobs.learned_muscle_labels])
+@pytest.mark.parametrize("job", [jobs.approx_weekly_active_athletes, jobs.learned_muscle_labels])
 def test_jobs_that_need_little_of_a_table_build_none(spark, tmp_path, job):
     land(golden_model(spark, seed=[(1, "Bench Press", "chest", "push", True), (2, "Squat", "quads", "legs", True)]), tmp_path)
     job(spark, str(tmp_path)).collect()
