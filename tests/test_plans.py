@@ -1,11 +1,14 @@
 """Plan shape: no pairwise joins, no Python outside the CSV reader."""
 
+import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from golden import golden_model
 from ironledger import jobs
+from ironledger.operators.builders import build_exercise_logs
 from ironledger.operators.sets import unify_sets
 from ironledger.plans import dashboard, insights, quality, views
 from ironledger.session import configure, materialize
@@ -68,6 +71,33 @@ def test_set_rows_are_read_and_dealt_out_once(spark, m):
     assert plan.count("Window [row_number()") == 1, plan
 
 
+def test_packed_texts_are_dealt_out_once(spark, m):
+    """Finding the sessions of logs moves ids, not the logs' texts."""
+    landed = replace(m.landed, tables={**m.landed.tables, "exercise_log_rows": materialize(m.landed.rows("exercise_log_rows"), "t-logs")})
+    sessions = materialize(m.sessions, "t-sessions")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = build_exercise_logs(landed, sessions)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = [line for line in text.split("\n") if re.match(r"[ :]*[+:]- \w", line)]
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in plan]
+    scan = next(k for k, line in enumerate(plan) if "FileScan" in line and ",logs#" in line)
+    above, level = [], depth[scan]
+    for k in range(scan - 1, -1, -1):
+        if depth[k] < level:
+            above, level = [*above, plan[k]], depth[k]
+    assert sum("Exchange" in line for line in above) == 1, "\n".join(plan)
+
+
+def test_shuffles_start_with_many_partitions(spark):
+    """With few, the rows of one task would grow with the tables."""
+    configure(spark)
+    plan = spark.range(100).groupBy((F.col("id") % 10).alias("id")).count()._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and ", 1000)" in plan, plan
+
+
 def test_a_task_reads_at_most_32_mb_of_a_file(spark):
     assert configure(spark).conf.get("spark.sql.files.maxPartitionBytes") == "32m"
 
