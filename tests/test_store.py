@@ -34,6 +34,8 @@ def test_a_view_builds_only_the_tables_it_reads(spark, m, tmp_path):
     facts = jobs.stored(spark, str(tmp_path)).set_facts
     assert sorted(map(tuple, facts.select(*m.set_facts.columns).collect()), key=str) == sorted(
         map(tuple, m.set_facts.collect()), key=str)
+    # What follows from weight and reps takes no space in the store.
+    assert not {"volume", "est_1rm"} & set(Warehouse(spark, f"{store.root}/sets").tables()["sets"].columns)
 
 
 @pytest.mark.parametrize("job", [jobs.approx_weekly_active_athletes, jobs.learned_muscle_labels])
